@@ -240,8 +240,15 @@ def country_capital_projection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def countries_full_json_roundtrip(spark: SparkSession, folder: str, json_path: str) -> DataFrame:
-    """Write the documents as JSON Lines to ``json_path`` and read them back typed."""
+def countries_full_json_roundtrip(spark: SparkSession, folder: str, json_path: str | None = None) -> DataFrame:
+    """Write the documents as JSON Lines to ``json_path`` and read them back typed.
+
+    Without ``json_path`` a fresh folder under the session's checkpoint
+    folder is used.
+    """
+    from nestkit.session import scratch_path
+
+    json_path = json_path or scratch_path(spark, "countries-full-json")
     write_json(_full(spark, folder), json_path)
     return scan_json_nested(spark, json_path, schemas.COUNTRIES_FULL)
 
