@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestkit.functions import utc_day
+
 READING_COLUMNS = ["time", "energy", "network_id", "reliability", "space_id", "uuid", "zone_id", "received_at"]
 STAMP_SECONDS = 15 * 60
 
@@ -51,7 +53,7 @@ def late_arrival_share(deduped: DataFrame, grace_seconds: int = 3600) -> DataFra
     """Share of readings per network and UTC day that arrived after the interval closed plus grace."""
     deadline = F.col("time") + F.make_interval(secs=F.lit(STAMP_SECONDS + grace_seconds))
     late = F.col("received_at") > deadline
-    per = deduped.groupBy("network_id", F.to_date(F.col("time")).alias("day")).agg(
+    per = deduped.groupBy("network_id", utc_day("time").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.count(F.when(late, F.lit(1))).alias("late")
     )
     return per.withColumn("late_share", F.col("late") / F.col("readings"))
@@ -82,7 +84,7 @@ def latest_per_meter(readings: DataFrame) -> DataFrame:
 
 def daily_meters_estimate(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct meters per network and UTC day (HyperLogLog++)."""
-    return readings.groupBy("network_id", F.to_date("time").alias("day")).agg(
+    return readings.groupBy("network_id", utc_day("time").alias("day")).agg(
         F.approx_count_distinct("uuid", rsd).cast("double").alias("meters_est")
     )
 
@@ -111,7 +113,7 @@ def spike_flags(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
 
 def daily_rollup(deduped: DataFrame) -> DataFrame:
     """Energy per (network, space, day), per (network, day) and per day, in one result."""
-    day = F.to_date("time").alias("day")
+    day = utc_day("time").alias("day")
     rolled = deduped.rollup(day, "network_id", "space_id").agg(
         F.sum("energy").alias("energy_sum"),
         F.count(F.lit(1)).alias("readings"),

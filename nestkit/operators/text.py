@@ -26,10 +26,12 @@ def count_lines_containing(docs: DataFrame, needles: list[str], text_col: str =
     A line counts once however often the needle occurs in it.
     """
     lines = split_lines(F.col(text_col))
+
+    def holds(needle: str):
+        return lambda line: line.contains(F.lit(needle))
+
     sums = [
-        F.coalesce(
-            F.sum(F.size(F.filter(lines, lambda l, n=n: l.contains(F.lit(n))))), F.lit(0)
-        ).cast("long").alias(f"_n{i}")
+        F.coalesce(F.sum(F.size(F.filter(lines, holds(n)))), F.lit(0)).cast("long").alias(f"_n{i}")
         for i, n in enumerate(needles)
     ]
     totals = docs.filter(F.col(text_col).isNotNull()).agg(*sums)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestkit import schemas
+from nestkit.functions import utc_hour_start
 from nestkit.operators.readings import READING_COLUMNS, dedup_readings
 from nestkit.streaming import commits
 
@@ -73,7 +74,7 @@ WINDOW_SCHEMA = "network_id string, window_start timestamp, window_end timestamp
 
 
 def _windowed(df: DataFrame) -> DataFrame:
-    start = F.date_trunc("hour", F.col("time"))
+    start = utc_hour_start("time")
     return df.withColumn("window_start", start).withColumn("window_end", start + F.expr("INTERVAL 1 HOUR"))
 
 
