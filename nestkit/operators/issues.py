@@ -84,37 +84,49 @@ def _ids_for(lookup: dict[str, str], display: str) -> list[str]:
 
 # --- sprint strings -----------------------------------------------------------
 
-def _part_key(p: Column) -> Column:
-    return F.substring_index(p, "=", 1)
+def _sprint_parts(s: Column) -> Column:
+    open_at = F.instr(s, "[")
+    body = F.when(open_at > 0, s.substr(open_at + 1, F.length(s) + 1)).otherwise(s)
+    trimmed = body.substr(F.lit(1), F.greatest(F.length(body) - 1, F.lit(0)))
+    return F.split(trimmed, ",", -1)
 
 
-def _part_value(p: Column) -> Column:
-    rest = p.substr(F.length(_part_key(p)) + 2, F.length(p) + 1)
-    return F.substring_index(rest, "=", 1)
+def _key_value(p: Column) -> Column:
+    rest = p.substr(F.instr(p, "=") + 1, F.length(p) + 1)
+    return F.struct(
+        (F.instr(p, "=") > 0).alias("has_eq"),
+        F.substring_index(p, "=", 1).alias("k"),
+        F.substring_index(rest, "=", 1).alias("v"),
+    )
 
 
-def _last_value(parts: Column, key: str) -> Column:
-    hits = F.filter(parts, lambda p: _part_key(p) == F.lit(key))
-    return _part_value(F.try_element_at(hits, F.lit(-1)))
+def _sprint_fields(kvs: Column) -> Column:
+    name = F.try_element_at(F.filter(kvs, lambda x: x["k"] == F.lit("name")), F.lit(-1))["v"]
+    state = F.try_element_at(F.filter(kvs, lambda x: x["k"] == F.lit("state")), F.lit(-1))["v"]
+    ok = F.forall(kvs, lambda x: x["has_eq"]) & name.isNotNull() & state.isNotNull()
+    return F.struct(name.alias("name"), state.alias("state"), ok.alias("ok"))
 
 
-def parse_sprint(s: Column) -> Column:
-    """Parse one sprint string into ``struct(name, state, ok)``.
+def parse_sprints(texts: Column) -> Column:
+    """Parse an array of sprint strings into ``array<struct(name, state, ok)>``.
+
+    Per string: take the text after the first ``[`` (all of it if none) and
+    drop its last character; split on commas, then each part on ``=``: the
+    key is the text before the first ``=`` and the value runs to the second
+    ``=`` or the end. A repeated key's last value wins. ``ok`` is false when
+    a part has no ``=`` or the name or state is missing.
 
-    Take the text after the first ``[`` (all of it if none) and drop its last
-    character; split on commas, then each part on ``=``: the key is the text
-    before the first ``=`` and the value runs to the second ``=`` or the end.
-    A repeated key's last value wins. ``ok`` is false when a part has no
-    ``=`` or the name or state is missing.
+    The steps are separate ``transform`` passes so that every intermediate
+    array is bound to a lambda variable once, keeping the expression small.
     """
-    open_at = F.instr(s, "[")
-    body = F.when(open_at > 0, s.substr(open_at + 1, F.length(s) + 1)).otherwise(s)
-    trimmed = body.substr(F.lit(1), F.greatest(F.length(body) - 1, F.lit(0)))
-    parts = F.split(trimmed, ",", -1)
-    name = _last_value(parts, "name")
-    state = _last_value(parts, "state")
-    ok = F.forall(parts, lambda p: F.instr(p, "=") > 0) & name.isNotNull() & state.isNotNull()
-    return F.struct(name.alias("name"), state.alias("state"), ok.alias("ok"))
+    parts = F.transform(texts, _sprint_parts)
+    kvs = F.transform(parts, lambda ps: F.transform(ps, _key_value))
+    return F.transform(kvs, _sprint_fields)
+
+
+def parse_sprint(s: Column) -> Column:
+    """:func:`parse_sprints` for a single string."""
+    return F.element_at(parse_sprints(F.array(s)), 1)
 
 
 # --- parsing ------------------------------------------------------------------
@@ -159,7 +171,7 @@ def parse_issues(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BAS
     project = F.from_json(txt["project"], "struct<key:string, name:string>")
     components = F.from_json(txt["components"], "array<struct<name:string>>")
     sprint_texts = F.from_json(txt["sprint"], "array<string>")
-    sprints = F.transform(F.coalesce(sprint_texts, F.array().cast("array<string>")), parse_sprint)
+    sprints = parse_sprints(F.coalesce(sprint_texts, F.array().cast("array<string>")))
 
     step = step.select(
         "ord",
