@@ -6,7 +6,7 @@ import pytest
 from conftest import data_dir
 from nestkit.operators import keyed
 from nestkit.plans import catalogue
-from replay_reference import replay
+from brute_force_replay import replay
 
 BOOK_DDL = "id bigint, title string, author string, genre string"
 REQ_DDL = "seq bigint, op string, id bigint, title string, author string, genre string"
