@@ -1,8 +1,7 @@
 """Iterative graph jobs over edge tables: connected components and root ancestors.
 
-Each round is a join and an aggregation; lineage is cut every round by a
-checkpoint into the session's shared checkpoint folder, so a long iteration
-neither grows its plan nor loses work when an executor disappears.
+Every round is written to the session's shared folder and read back, so a long
+iteration neither grows its plan nor loses work when an executor disappears.
 """
 
 from __future__ import annotations
@@ -10,42 +9,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestkit.session import ensure_checkpoint_dir
+from nestkit.operators.skew import lookup_join
+from nestkit.session import drop_written, written
 
-MAX_ROUNDS = 10_000
+
+def _towards_smaller(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger to its smaller end."""
+    return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    # Every node hangs its larger neighbours on the smallest node it knows.
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return lookup_join(both.filter("b > a"), smallest, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Every node hangs itself and its smaller neighbours on the smallest of them.
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    others = lookup_join(edges, smallest, ["a"]).filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return others.unionByName(smallest.select("a", F.col("m").alias("b")))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, label`` for every node that an edge links to a smaller one.
+
+    ``label`` is the smallest node of the undirected component; that node
+    itself, and nodes without edges, have no row. Large-star and small-star
+    steps alternate until the edges form one star per component, which takes
+    about as many rounds as the logarithm of the longest chain.
+    """
+    stars = written(_towards_smaller(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))), "edges")
+    seen = _fingerprint(stars)
+    while True:
+        large = written(_towards_smaller(_large_star(stars)), "edges")
+        small = written(_towards_smaller(_small_star(large)), "edges")
+        now = _fingerprint(small)
+        drop_written(stars)
+        drop_written(large)
+        stars = small
+        if now == seen:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        seen = now
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "key", src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each node with the smallest node id of its undirected component.
 
-    Returns ``node, cluster, cluster_size``. Minimum labels spread one hop
-    per round until no label changes.
+    Returns ``node, cluster, cluster_size``. Edges to anything outside
+    ``nodes`` are ignored.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
     ids = nodes.select(F.col(node).alias("v")).distinct()
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.join(ids.withColumnRenamed("v", "a"), "a", "left_semi").join(ids.withColumnRenamed("v", "b"), "b", "left_semi")
-    both = both.checkpoint()
-    labels = ids.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels.withColumnRenamed("v", "a"), "a").groupBy(F.col("b").alias("v")).agg(
-            F.min("label").alias("_offer")
-        )
-        nxt = labels.join(offers, "v", "left").select(
-            "v",
-            F.when(F.col("_offer").isNotNull() & (F.col("_offer") < F.col("label")), F.col("_offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            (F.col("_offer").isNotNull() & (F.col("_offer") < F.col("label"))).alias("_changed"),
-        ).checkpoint()
-        changed = nxt.filter("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
+    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    known = known.join(ids.withColumnRenamed("v", "a"), "a", "left_semi").join(ids.withColumnRenamed("v", "b"), "b", "left_semi")
+    labels = component_labels(known, "a", "b").withColumnRenamed("node", "v")
+    labels = ids.join(labels, "v", "left").select("v", F.coalesce("label", "v").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    return lookup_join(labels, sizes, ["label"]).select(
         F.col("v").alias(node), F.col("label").alias("cluster"), F.col("cluster_size").cast("long")
     )
 
@@ -59,33 +84,30 @@ def root_ancestors(parents: DataFrame, node: str = "key", parent: str = "parent"
     doubles the distance a pointer covers; a round that settles no new node
     proves the rest can never settle.
     """
-    spark = parents.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = parents.select(
-        F.col(node).alias("v"),
-        F.coalesce(F.col(parent), F.col(node)).alias("a"),
-        F.when(F.col(parent).isNull(), F.lit(0)).otherwise(F.lit(1)).alias("d"),
-        F.col(parent).isNull().alias("root_reached"),
-    ).checkpoint()
-    # ``done`` means a points at a top-level node.
-    tops = state.filter("root_reached").select(F.col("v").alias("a"))
-    state = state.join(tops.withColumn("_top", F.lit(True)), "a", "left").select(
-        "v", "a", "d", F.coalesce(F.col("_top"), F.lit(False)).alias("done")
-    ).checkpoint()
-    settled = state.filter("done").count()
-    for _ in range(MAX_ROUNDS):
+    top = F.col(parent).isNull()
+    state = written(
+        parents.select(
+            F.col(node).alias("v"),
+            F.coalesce(F.col(parent), F.col(node)).alias("a"),
+            F.when(top, F.lit(0)).otherwise(F.lit(1)).alias("d"),
+            top.alias("done"),
+        ),
+        "ancestors",
+    )
+    # ``done`` means that a is a top-level node.
+    settled = -1
+    while (now := state.filter("done").count()) != settled:
+        settled = now
         hop = state.select(F.col("v").alias("a"), F.col("a").alias("a2"), F.col("d").alias("d2"), F.col("done").alias("done2"))
-        nxt = state.join(hop, "a", "left").select(
+        further = state.join(hop, "a", "left").select(
             "v",
             F.when(F.col("done"), F.col("a")).otherwise(F.col("a2")).alias("a"),
             F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.col("d2")).alias("d"),
             (F.col("done") | F.col("done2")).alias("done"),
-        ).checkpoint()
-        now = nxt.filter("done").count()
-        state = nxt
-        if now == settled:
-            break
-        settled = now
+        )
+        further = written(further, "ancestors")
+        drop_written(state)
+        state = further
     return state.select(
         F.col("v").alias(node),
         F.when(F.col("done"), F.col("a")).alias("root"),

@@ -14,6 +14,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestkit.session import written
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -23,7 +25,9 @@ def positions_within_groups(
     """Add ``out``: 1-based position of each row within its group in ``order_cols`` order.
 
     ``group_cols`` may be empty for one global numbering. Rows equal in every
-    order column get distinct, arbitrary positions among themselves.
+    order column get distinct, arbitrary positions among themselves. The
+    partitioned rows are written once: range boundaries are sampled, so two
+    reads of an unwritten frame could be cut at different places.
     """
     keys = [*group_cols, *order_cols]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -32,15 +36,17 @@ def positions_within_groups(
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_pid"), _POS_BITS)
     )
+    tagged = written(tagged.drop("_mid"), "positions")
     stats = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
     # ``stats`` has one row per (partition, group present in it): at most the
     # number of partitions plus the number of groups.
-    joined = tagged.join(stats.select("_pid", *group_cols, "_off", "_first"), ["_pid", *group_cols])
-    return joined.withColumn(out, F.col("_off") + F.col("_pos") - F.col("_first") + 1).drop(
-        "_mid", "_pid", "_pos", "_off", "_first"
-    )
+    same = F.col("t._pid") == F.col("s._pid")
+    for g in group_cols:
+        same = same & F.col(f"t.{g}").eqNullSafe(F.col(f"s.{g}"))
+    position = F.col("s._off") + F.col("t._pos") - F.col("s._first") + 1
+    return tagged.alias("t").join(stats.alias("s"), same).select(*[F.col(f"t.{c}") for c in df.columns], position.alias(out))
 
 
 def _ceil_fraction_times(q: Fraction, n):

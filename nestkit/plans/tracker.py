@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestkit.operators import graph, issues as iss
 from nestkit.operators.ranking import nearest_rank_percentiles
+from nestkit.session import written
 from nestkit.sources import read_table, write_table
 
 
@@ -34,15 +35,12 @@ def run_issue_normalize(spark: SparkSession, input_folder: str, output_folder: s
     """The issue job: write issues, sub-task edges, link edges and quarantined rows.
 
     Every output is replaced, so a rerun over the same export never
-    duplicates rows. The parsed export is checkpointed once and all four
+    duplicates rows. The parsed export is written once and all four
     tables are written from it.
     """
-    from nestkit.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     raw = read_table(spark, input_folder, "raw_issues")
     catalog = read_table(spark, input_folder, "field_catalog")
-    parsed = iss.parse_issues(raw, catalog).checkpoint()
+    parsed = written(iss.parse_issues(raw, catalog), "issues")
     issues = iss.latest_good(parsed)
     out = output_folder.rstrip("/")
     write_table(issues.select(*iss.NORMALIZED_COLUMNS), f"{out}/issues")

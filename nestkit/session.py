@@ -1,37 +1,46 @@
 """Where a job may put intermediate tables.
 
 Jobs that cut lineage or keep state write into the shared folder the cluster
-names in ``spark.checkpoint.dir``. Nothing here falls back to a machine-local
-temporary folder: a session without that setting is a configuration error.
+names in ``spark.checkpoint.dir``. Where that is unset, they use a subfolder of
+the SQL warehouse, which every executor reaches too; nothing here uses a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder configured for this session."""
+    """Return the shared folder for intermediate data of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint`` writes to the configured folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused path under the checkpoint folder for one run."""
+    """A fresh, never reused path under the shared folder for one run."""
     return f"{checkpoint_root(spark)}/nestkit-{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return the table read back.
+
+    This cuts lineage: later jobs read the files, so a lost executor costs no
+    recomputation, and the rows are the same however often they are read.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_written(df: DataFrame) -> None:
+    """Delete the files of a table that ``written`` made and nothing reads any more."""
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+        if folder.rsplit("/", 1)[-1].startswith("nestkit-"):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_rows, mismatch
-from conftest import data_dir
+from table_folders import data_dir
 from nestkit.plans import catalogue, expected_sql as X, meters, places, texts, tracker
 
 TABLES = ["countries", "cities", "countries_full", "readings", "field_catalog", "boards", "books",

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from nestkit.operators import graph
 from nestkit.operators.ranking import consecutive_numbers, nearest_rank_percentiles
 from nestkit.plans import tracker

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from nestkit.operators import issues as iss
 from nestkit.plans import tracker
 

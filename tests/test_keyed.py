@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from nestkit.operators import keyed
 from nestkit.plans import catalogue
 from brute_force_replay import replay

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from nestkit import schemas
 from nestkit.plans import meters, places
 from nestkit.sources import read_table
