@@ -32,13 +32,14 @@ _CODES[[ord(c) for c in LETTERS]] = np.arange(1, _N)
 _CODE = {c: i + 1 for i, c in enumerate(LETTERS)}
 
 _MARKS = r"[ .\-_*]"
-_SUSPICIOUS = re.compile(
-    rf"(?<!\w)[^\W\d_](?:{_MARKS}[^\W_]){{3,}}(?!\w)"  # i d i o t, i-d-1-o-t
-    r"|(?=[^\s]*[^\W\d_])[\w@$!|+€(]*(?:[^\W\d_][013457-9@$|+€(!](?=[^\W_@$|+€(!])|(?<!\S)[013457-9@$|+€(!]+(?=[^\W\d_]{2}))[\w@$!|+€(]*"  # id1ot, @ss
+_SPACED = re.compile(rf"(?<!\w)[^\W\d_](?:{_MARKS}[^\W_]){{3,}}(?!\w)")  # i d i o t, i-d-1-o-t
+_DISGUISED = re.compile(
+    r"[\w@$!|+€(]*(?:[^\W\d_][013457-9@$|+€(!](?=[^\W_@$|+€(!])|^[013457-9@$|+€(!]+(?=[^\W\d_]{2}))[\w@$!|+€(]*"  # id1ot, @ss
     r"|\w*([^\W\d_])\1\1\w*"  # idiooot
 )
+_SINGLE = frozenset(LETTERS + "".join(LOOK_ALIKES))
 _WORD = re.compile(r"[^\W\d_]+")
-_SUBSTITUTED, _DOUBLED, _KEPT = -1.0, -1.5, 300_000
+_SUBSTITUTED, _DOUBLED, _KEPT = -1.0, -1.5, 500_000
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -68,7 +69,7 @@ class Restorer:
     def __init__(self, counts: np.ndarray):
         smooth = counts + 0.05
         self.model = np.log(smooth / smooth.sum(axis=2, keepdims=True)).tolist()
-        self.seen: dict[str, str] = {}
+        self.seen: dict[str, tuple[str, ...]] = {}
 
     def _options(self, char: str, run: int) -> list[tuple[str, float]]:
         """What a run of one character may stand for, with its cost."""
@@ -96,17 +97,25 @@ class Restorer:
             best = after
         return max((s + self.model[a][b][0], word) for (a, b), (s, word) in best.items())[1]
 
-    def _restored(self, found: re.Match) -> str:
-        shown = found[0]
-        if (word := self.seen.get(shown)) is None:
+    def chunks(self, text: str) -> set[str]:
+        """The text's different stretches without white space, in lower case, with spaced words joined."""
+        text = text.lower()
+        found = set(text.split())
+        if len(found & _SINGLE) > 2 or any(x[1:2] in ".-_*" and _SPACED.search(x) for x in found if len(x) > 6):
+            found = set(_SPACED.sub(lambda m: self._decode(m[0]), text).split())
+        return found
+
+    def words(self, chunk: str) -> tuple[str, ...]:
+        """The words of one stretch, in plain letters."""
+        if (words := self.seen.get(chunk)) is None:
             if len(self.seen) > _KEPT:
                 self.seen.clear()
-            word = self.seen[shown] = self._decode(shown)
-        return word
+            words = self.seen[chunk] = tuple(_WORD.findall(_DISGUISED.sub(lambda m: self._decode(m[0]), chunk)))
+        return words
 
-    def restore(self, text: str) -> str:
-        """The text in lower case, with disguised words in plain letters."""
-        return _SUSPICIOUS.sub(self._restored, text.lower())
+    def restore(self, text: str) -> set[str]:
+        """All different words of a text, with disguised ones in plain letters."""
+        return {w for chunk in self.chunks(text) for w in self.words(chunk)}
 
 
 def _beginnings(word: str) -> list[str]:
@@ -138,7 +147,7 @@ def fit_evidence(labelled: DataFrame, restorer: Restorer, most_texts: int = 20_0
         seen = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = set(_WORD.findall(restorer.restore(text)))
+                words = restorer.restore(text)
                 begin = [x for w in words for x in _beginnings(w)]
                 seen[int(toxic > 0)].update({"", *words, *begin} | _repeated(begin))
         rows = [(w, seen[1][w], seen[0][w]) for w in seen[1].keys() | seen[0].keys()]
@@ -172,19 +181,32 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, least_score: float = 0.
     weights, base = fit_evidence(labelled, restorer, most_texts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[float, list[str]]] = {}
+        known: dict[str, list[tuple[str, float, list[str]]]] = {}
+
+        def evidence(chunk: str) -> list[tuple[str, float, list[str]]]:
+            """The chunk's words that count, with their weights and the beginnings that count if repeated."""
+            found = []
+            for word in restorer.words(chunk):
+                begin = _beginnings(word)
+                weight, again = max(weights.get(e, 0.0) for e in (word, *begin)), [x for x in begin if x + x in weights]
+                if weight or again:
+                    found.append((word, weight, again))
+            return found
+
         for batch in batches:
             scores = []
             for text in batch["text"]:
-                total, begin = base, []
-                for word in set(_WORD.findall(restorer.restore(text or ""))):
-                    if (found := known.get(word)) is None:
+                hits = {}
+                for chunk in restorer.chunks(text or ""):
+                    if (found := known.get(chunk)) is None:
                         if len(known) > _KEPT:
                             known.clear()
-                        own = _beginnings(word)
-                        found = known[word] = max(weights.get(e, 0.0) for e in (word, *own)), [x for x in own if x + x in weights]
-                    total += found[0]
-                    begin += found[1]
+                        found = known[chunk] = evidence(chunk) or ()
+                        restorer.seen.clear()
+                    for word, *counts in found:
+                        hits[word] = counts
+                total = base + sum(weight for weight, _ in hits.values())
+                begin = [x for _, again in hits.values() for x in again]
                 total += max((weights[x] for x in _repeated(begin)), default=0.0)
                 scores.append(1 / (1 + math.exp(-min(total, 500.0))))
             found = pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
