@@ -17,20 +17,19 @@ from nestkit.session import written
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything in ASCII but digits and letters parts words; what lies beyond ASCII belongs to them.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: As many windows at most are sent to every task at once; more are matched in several passes.
 WINDOWS_PER_PASS = 200_000
 
 
-def words_of(text: str) -> Column:
-    """The words of a text column with A-Z in lower case; an array with one empty word if there are none."""
+def plain_text(text: str) -> Column:
+    """The words of a text column with A-Z in lower case and one blank between them."""
     plain = F.regexp_replace(F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER), _BETWEEN, " ")
-    return F.split(F.trim(plain), " ")
+    return F.trim(plain)
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """``item_id, words``: every run of ``window`` words of an item, or all words of a shorter one."""
-    worded = items.select("item_id", words_of("text").alias("all")).filter(F.col("all")[0] != "")
+    worded = items.select("item_id", F.split(plain_text("text"), " ").alias("all")).filter(F.col("all")[0] != "")
     size = F.least(F.size("all"), F.lit(window))
     starts = F.explode(F.sequence(F.lit(1), F.size("all") - size + 1))
     return worded.select("item_id", "all", size.alias("size"), starts.alias("at")).select(
@@ -53,9 +52,8 @@ def _corpus_counts(worded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return vocabulary.withColumn("count", F.lit(0).cast("long")) if found is None else found
 
 
-def window_occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``doc_id, start, length, window_id`` of each place where a document holds a window's words."""
-    worded = docs.select("doc_id", words_of("text").alias("words"))
+def window_occurrences(worded: DataFrame, windows: DataFrame) -> DataFrame:
+    """``doc_id, start, length, window_id`` of each place where ``doc_id, words`` hold a window's words."""
     listed = windows.select("window_id", "words", F.posexplode("words").alias("offset", "word"))
     counts = written(_corpus_counts(worded, written(listed.select("word").distinct(), "vocabulary")), "counts")
     rarity = F.struct(F.coalesce("count", F.lit(0)), "word", "offset")
@@ -70,7 +68,7 @@ def window_occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
         hits = equal.select("doc_id", start.alias("start"), length.alias("length"), "window_id")
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        return docs.sparkSession.createDataFrame([], "doc_id long, start int, length int, window_id long")
+        return worded.sparkSession.createDataFrame([], "doc_id long, start int, length int, window_id long")
     return found
 
 
@@ -85,15 +83,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, one_
     """
     listed = item_windows(items, window).withColumn("window_id", F.xxhash64("words"))
     listed = written(listed, "windows")
-    hits = written(window_occurrences(docs, listed.select("window_id", "words").distinct()), "hits")
+    plain = written(docs.select("doc_id", plain_text("text").alias("plain")), "plain")  # read for counts, places and sizes
+    worded = plain.select("doc_id", F.split("plain", " ").alias("words"))
+    hits = written(window_occurrences(worded, listed.select("window_id", "words").distinct()), "hits")
     end = F.col("start") + F.col("length")
     before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     known = F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0)))
     covered = hits.select("doc_id", F.greatest(end - known, F.lit(0)).alias("n")).groupBy("doc_id").agg(F.sum("n").alias("n_hit"))
     named = hits.select("doc_id", "window_id").distinct().join(listed.select("window_id", F.col("item_id").cast("string").alias("item")), "window_id")
     named = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
-    all_docs = docs.select("doc_id", n_words.alias("n_words")).join(covered, "doc_id", "left").join(named, "doc_id", "left")
+    n_words = F.when(F.col("words")[0] == "", 0).otherwise(F.size("words")).cast("long")
+    all_docs = worded.select("doc_id", n_words.alias("n_words")).join(covered, "doc_id", "left").join(named, "doc_id", "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return all_docs.select(
         "doc_id",
