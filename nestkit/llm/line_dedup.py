@@ -8,7 +8,6 @@ lines are compared: copies share an id from the start.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +22,13 @@ from nestkit.session import written
 
 SHINGLE = 8
 BANDS, ROWS = 10, 4
-_SPACE = re.compile(r"\s+")
-_FACTORS = np.random.default_rng(10).integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BATCH_CHARS = 1 << 19
+_FACTORS = np.random.default_rng(10).integers(1 << 30, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def plain(line: str) -> str:
     """What counts when lines are compared: no case, and one blank for any white space."""
-    return _SPACE.sub(" ", line.lower()).strip()
+    return " ".join(line.lower().split())
 
 
 def shingles(line: str) -> set[str]:
@@ -45,19 +44,20 @@ def signatures(lines: list[str]) -> np.ndarray:
     points = np.frombuffer("".join(x.ljust(SHINGLE, "\0") for x in lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.array([max(SHINGLE, len(x)) for x in lines])
     starts = np.cumsum(sizes) - sizes
-    hashes = np.zeros(len(points) - SHINGLE + 1, dtype=np.uint64)
-    for k in range(SHINGLE):
-        hashes = (hashes + points[k : len(hashes) + k]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
+    hashes, width = points, 1
+    while width < SHINGLE:  # each step joins the hashes of neighbours to that of twice the length
+        hashes = (hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]) * np.uint64(0xD6E8FEB86659FD93)
+        hashes ^= hashes >> np.uint64(32)
+        width *= 2
     inside = np.ones(len(points), dtype=bool)  # shingles that lie in one line
     ends = (starts + sizes)[:-1]
     for k in range(1, SHINGLE):
         inside[ends - k] = False
-    hashes = hashes[inside[: len(hashes)]]
+    hashes = hashes[inside[: len(hashes)]].astype(np.uint32)
     starts = np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
     bands = np.zeros((len(lines), BANDS), dtype=np.uint64)
     for k, factor in enumerate(_FACTORS):
-        lowest = np.minimum.reduceat(((hashes * factor) >> np.uint64(32)).astype(np.uint32), starts)
+        lowest = np.minimum.reduceat(hashes * factor, starts)
         bands[:, k // ROWS] = (bands[:, k // ROWS] ^ lowest) * np.uint64(0xD6E8FEB86659FD93)
         bands[:, k // ROWS] ^= bands[:, k // ROWS] >> np.uint64(31)
     return bands.view(np.int64)
@@ -69,35 +69,49 @@ def _compared_lines(text: str | None, least_chars: int) -> Iterator[tuple[int, s
             yield n, short
 
 
+_BAND_COLUMNS = [f"band_{k}" for k in range(BANDS)]
+
+
 def _signed_lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``line, doc_id, nth, bands``: every line to compare, and for the first of a batch its signature."""
+    """``line, doc_id, nth`` and the signature's bands of every line to compare."""
+
+    def signed(rows: list[tuple], lines: dict[str, int]) -> pd.DataFrame:
+        found = pd.DataFrame(rows, columns=["line", "doc_id", "nth", "text"])
+        bands = signatures(list(lines))[found.pop("text").to_numpy()]
+        return found.assign(**dict(zip(_BAND_COLUMNS, bands.T)))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, lines, chars = [], {}, 0
         for batch in batches:
-            rows, new = [], {}
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
                 for nth, line in _compared_lines(text, least_chars):
-                    rows.append((_line_id(line), doc_id, nth, None if line in new else new.setdefault(line, len(new))))
-            if rows:
-                found = pd.DataFrame(rows, columns=["line", "doc_id", "nth", "new"])
-                bands = [x.tolist() for x in signatures(list(new))]
-                yield found.assign(bands=[None if pd.isna(k) else bands[int(k)] for k in found.pop("new")])
+                    if line not in lines:
+                        lines[line] = len(lines)
+                        chars += len(line)
+                    rows.append((_line_id(line), doc_id, nth, lines[line]))
+                    if chars > _BATCH_CHARS:
+                        yield signed(rows, lines)
+                        rows, lines, chars = [], {}, 0
+        if rows:
+            yield signed(rows, lines)
 
-    return docs.select("doc_id", "text").mapInPandas(sign, "line long, doc_id long, nth int, bands array<long>")
+    bands = ", ".join(f"{b} long" for b in _BAND_COLUMNS)
+    return docs.select("doc_id", "text").mapInPandas(sign, f"line long, doc_id long, nth int, {bands}")
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """Pairs of lines that share a band.
 
-    In a band, a line meets the smallest id and its neighbour when those with
-    the same value are sorted by the next band, where the most similar lines
-    stand together. So a group of thousands gives two pairs a line, not all.
+    Lines with the same value in a band are sorted by the next band, so that
+    the most similar stand together; each meets the first and the two before.
+    So a group of thousands gives three pairs a line and band, not all.
     """
-    bands = F.explode(F.transform(F.col("bands"), lambda x, i: F.struct(i.alias("band"), x.alias("value"), F.get("bands", F.pmod(i + 1, F.lit(BANDS))).alias("next"))))
+    after = dict(zip(_BAND_COLUMNS, [*_BAND_COLUMNS[1:], _BAND_COLUMNS[0]]))
+    bands = F.explode(F.array(*[F.struct(F.col(b).alias("value"), F.col(n).alias("next")) for b, n in after.items()]))
     met = lines.select("line", bands.alias("b")).select("line", "b.*")
-    same = Window.partitionBy("band", "value")
-    met = met.withColumn("least", F.min("line").over(same)).withColumn("near", F.lag("line").over(same.orderBy("next", "line")))
-    pairs = met.filter("near IS NOT NULL").select(F.explode(F.array("least", "near")).alias("other"), "line").filter("line != other")
+    same = Window.partitionBy("value").orderBy("next", "line")
+    met = met.withColumn("first", F.first("line").over(same)).withColumn("near", F.lag("line").over(same)).withColumn("next_near", F.lag("line", 2).over(same))
+    pairs = met.filter("near IS NOT NULL").select(F.explode(F.array("first", "near", "next_near")).alias("other"), "line").filter("line != other")
     return pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
 
 
@@ -115,7 +129,9 @@ def _similar(docs: DataFrame, first: DataFrame, pairs: DataFrame, similarity: fl
         for batch in batches:
             alike = []
             for x, y in zip(batch["x"], batch["y"]):
-                p, q = shingles(x), shingles(y)
+                p = shingles(x)
+                fits = len(p) <= len(y) / similarity  # else y has too few shingles, whatever they are
+                q = shingles(y) if fits else set()
                 both = len(p & q)
                 alike.append(both >= similarity * (len(p) + len(q) - both))
             yield batch.loc[alike, ["a", "b"]]
@@ -137,7 +153,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_chars: int = 40)
     """
     signed = written(_signed_lines(docs, least_chars), "line-bands")
     first = F.min(F.struct("doc_id", "nth")).alias("first")
-    lines = written(signed.groupBy("line").agg(first, F.max("bands").alias("bands"), F.count(F.lit(1)).alias("n")), "distinct-lines")
+    lines = written(signed.groupBy("line").agg(first, F.count(F.lit(1)).alias("n"), *[F.max(b).alias(b) for b in _BAND_COLUMNS]), "distinct-lines")
     pairs = written(_candidates(lines), "line-pairs")
     links = _similar(docs, lines.select("line", "first"), pairs, similarity)
     labels = component_labels(links, "a", "b")
