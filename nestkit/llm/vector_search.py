@@ -204,7 +204,9 @@ def nearest_vectors(
     sizes = np.zeros(parts, dtype=np.int64)
     for r in placed.groupBy("part").count().collect():  # one row per part
         sizes[r["part"]] = r["count"]
-    blocks = -(-sizes // BLOCK_ROWS)
+    # Neighbouring parts share a cell, which one task compares, and large cells are cut into blocks.
+    cell = (np.cumsum(sizes) - sizes) // BLOCK_ROWS
+    blocks = -(-np.bincount(cell, sizes).astype(np.int64) // (2 * BLOCK_ROWS))
     queries_per_block = max(1, -(-placed.filter("is_query").count() // BLOCK_QUERIES))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,13 +217,17 @@ def nearest_vectors(
             order = np.argsort(-router.probabilities(_as_queries(x)), axis=1) if router else np.zeros((len(x), 1), dtype=np.int64)
             before = np.cumsum(sizes[order], axis=1) - sizes[order]
             to = [p[(b <= max(k, probed * total)) & (sizes[p] > 0)] for p, b in zip(order, before)]
-            yield batch.assign(to=[[{"part": int(p), "block": b} for p in ps for b in range(blocks[p])] for ps in to])
+            cells = [[(int(c), p[cell[p] == c].tolist()) for c in np.unique(cell[p])] for p in to]
+            yield batch.assign(to=[[{"cell": c, "block": b, "parts": p} for c, p in found for b in range(blocks[c])] for found in cells])
 
-    sent = placed.filter("is_query").select("vec_id", "vector").mapInPandas(route, "vec_id long, vector array<double>, to array<struct<part: int, block: int>>")
+    sent = placed.filter("is_query").select("vec_id", "vector").mapInPandas(
+        route, "vec_id long, vector array<double>, to array<struct<cell: int, block: int, parts: array<int>>>"
+    )
     group = F.pmod(F.xxhash64("vec_id"), F.lit(queries_per_block)).cast("int")
     sent = sent.select("vec_id", "vector", group.alias("query_group"), F.explode("to").alias("to")).select("to.*", "query_group", "vec_id", "vector")
-    block_of = F.element_at(F.array(*[F.lit(int(max(1, b))) for b in blocks]), F.col("part") + 1)
-    held = placed.select("part", F.pmod(F.xxhash64("vec_id"), block_of).cast("int").alias("block"), "vec_id", "vector")
+    cell_of = F.element_at(F.array(*[F.lit(int(c)) for c in cell]), F.col("part") + 1)
+    block_of = F.element_at(F.array(*[F.lit(int(max(1, b))) for b in blocks]), cell_of + 1)
+    held = placed.select(cell_of.alias("cell"), "part", F.pmod(F.xxhash64("vec_id"), block_of).cast("int").alias("block"), "vec_id", "vector")
     held = held.withColumn("query_group", F.explode(F.sequence(F.lit(0), F.lit(queries_per_block - 1))))
 
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
@@ -230,8 +236,9 @@ def nearest_vectors(
             others = others.sort_values("vec_id")
             ids, x = others["vec_id"].to_numpy(), _matrix(others["vector"])
             rough = _matrix(queries["vector"]) @ x.T
-            for query_id, query, about in zip(queries["vec_id"], _matrix(queries["vector"]), rough):
-                about[ids == query_id] = -np.inf
+            part = others["part"].to_numpy()
+            for query_id, query, wanted, about in zip(queries["vec_id"], _matrix(queries["vector"]), queries["parts"], rough):
+                about[(ids == query_id) | ~np.isin(part, wanted)] = -np.inf
                 least = np.partition(about, max(0, len(about) - k))[max(0, len(about) - k)]
                 near = np.flatnonzero((about >= least - 1e-9 * (1 + abs(least))) & (about > -np.inf))
                 score = _scores(query, x[near])
@@ -239,7 +246,7 @@ def nearest_vectors(
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["part", "block", "query_group"]
+    keys = ["cell", "block", "query_group"]
     found = sent.groupBy(keys).cogroup(held.groupBy(keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
