@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 MODES = ("half_up", "python", "scaled")
 
-# Beyond this magnitude a double has no hundredths left to round, and the
-# integral ``floor`` result would not fit a long.
-_SCALED_LIMIT = 1e15
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,10 +31,12 @@ def round_python(c, digits: int = 2) -> Column:
 
 
 def round_scaled(c, digits: int = 2) -> Column:
-    x = _col(c)
-    scale = float(10**digits)
-    rounded = F.floor(x * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
-    return F.when(F.abs(x) < F.lit(_SCALED_LIMIT), rounded).otherwise(x)
+    scale = F.lit(float(10**digits))
+    x = _col(c) * scale + F.lit(0.5)
+    # SQL floor returns a long, which large doubles don't fit; taking off the remainder stays exact.
+    rest = x % F.lit(1.0)
+    floor = x - rest - F.when(rest < 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.nanvl(floor, x) / scale
 
 
 def round_value(c, digits: int = 2, mode: str = "half_up") -> Column:

@@ -17,9 +17,9 @@ caller writes them to a new location, never over the one being read.
 
 Per-id work is done with aggregations that combine partially before the
 shuffle, so an id receiving a large share of the requests is absorbed
-map-side. Only the id assignment of ``new`` depends on the order of the whole
-batch; it runs as one ordered pass over the narrow ``(seq, op, id)`` events
-that can move the largest id (see :func:`assign_new_ids`).
+map-side. The ids of ``new`` requests depend on the order of the whole batch;
+they come from running totals over blocks of requests (see
+:func:`assign_new_ids`).
 """
 
 from __future__ import annotations
@@ -31,10 +31,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestkit.operators.ranking import consecutive_numbers
+from nestkit.session import written
 
 BOOK_COLUMNS = ["id", "title", "author", "genre"]
 PRESENCE_OPS = ("new", "put", "delete")
 
+# Requests that one task orders at a time.
+BLOCK_REQUESTS = 1_000_000
+
 
 def _text_or_empty(c: str):
     return F.coalesce(F.col(c), F.lit(""))
@@ -106,60 +110,106 @@ def absent_deletes(table: DataFrame, requests: DataFrame, key: str = "id") -> Da
 # --- exact replay -------------------------------------------------------------
 
 def _simulate_new_ids(events: pd.DataFrame) -> pd.DataFrame:
-    """Replay presence events above the floor and assign ids to ``new`` requests."""
-    if events.empty:
-        return pd.DataFrame({"seq": pd.Series([], dtype="int64"), "new_id": pd.Series([], dtype="int64")})
+    """Replay one block of events above the floor and assign ids to its ``new`` requests."""
     floor = int(events["floor"].iloc[0])
-    events = events.sort_values("seq", kind="stable")
+    events = events.sort_values("k", kind="stable")
     present: set[int] = set()
     heap: list[int] = []
-    seqs, ids = [], []
-    for seq, op, x in zip(events["seq"].tolist(), events["op"].tolist(), events["id"].tolist()):
-        if op in ("snapshot", "put"):
-            x = int(x)
-            if x not in present:
-                present.add(x)
-                heapq.heappush(heap, -x)
-        elif op == "delete":
+    out = []
+    for k, seq, op, x in zip(events["k"].tolist(), events["seq"].tolist(), events["op"].tolist(), events["id"].tolist()):
+        if op == "delete":
             present.discard(int(x))
-        elif op == "new":
+            continue
+        if op == "new":
             while heap and -heap[0] not in present:
                 heapq.heappop(heap)
-            new_id = max(-heap[0] if heap else 0, floor) + 1
-            present.add(new_id)
-            heapq.heappush(heap, -new_id)
-            seqs.append(seq)
-            ids.append(new_id)
-    return pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "new_id": pd.Series(ids, dtype="int64")})
-
-
-def assign_new_ids(table: DataFrame, requests: DataFrame) -> DataFrame:
+            x = max(-heap[0] if heap else 0, floor) + 1
+            out.append((k, seq, x))
+        if int(x) not in present:
+            present.add(int(x))
+            heapq.heappush(heap, -int(x))
+    return pd.DataFrame(out, columns=["k", "seq", "new_id"], dtype="int64")
+
+
+def _running_largest(events: DataFrame, start: int, block: int) -> DataFrame:
+    """Add ``top``, the largest id present after each event, if no delete lowers it.
+
+    ``start`` is the largest id before the first event. A ``new`` adds one and a
+    ``put`` lifts the largest id to its own, so with c requests for new ids so
+    far, ``top`` is c plus the greatest of ``start`` and every earlier put's id
+    less the c at that put. Both parts are running totals within blocks, carried
+    over through a table of one row per block.
+    """
+    so_far = Window.partitionBy("_b").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    inner = events.withColumn("_b", F.floor(F.col("k") / block))
+    inner = inner.withColumn("_c", F.sum((F.col("op") == "new").cast("long")).over(so_far))
+    inner = inner.withColumn("_r", F.max(F.when(F.col("op") == "put", F.col("id") - F.col("_c"))).over(so_far))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = inner.groupBy("_b").agg(F.max("_c").alias("_n"), F.max("_r").alias("_m"))
+    blocks = blocks.withColumn("_c0", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    blocks = blocks.withColumn("_r0", F.max(F.col("_m") - F.col("_c0")).over(earlier)).select("_b", "_c0", "_r0")
+    top = F.col("_c0") + F.col("_c") + F.greatest(F.lit(start), F.col("_r0"), F.col("_r") - F.col("_c0"))
+    return inner.join(blocks, "_b").select("k", "seq", "op", "id", top.alias("top"))
+
+
+def assign_new_ids(table: DataFrame, requests: DataFrame, block: int = BLOCK_REQUESTS) -> DataFrame:
     """Fill in the id of every ``new`` request as one-by-one replay would.
 
-    The largest snapshot id that no request deletes is present throughout
-    the batch, so the largest id present never falls below it (the floor).
-    Requests on ids at or below the floor cannot move the largest id; only
-    ``new`` requests and requests on ids above the floor are replayed, in
-    one ordered pass over three narrow columns. Everything else stays
-    distributed.
+    The largest snapshot id that no request deletes is present throughout the
+    batch, so only ``new`` requests and requests on ids above that floor can
+    move the largest id. Running totals give the largest id after each of them,
+    right up to the first request that deletes the very largest id. From there
+    ``block`` requests are replayed in order in one task, which needs only the
+    present ids that these requests delete and the largest one that they don't;
+    then running totals take over again. No task holds more than two blocks.
     """
     deleted = requests.filter((F.col("op") == "delete") & F.col("id").isNotNull()).select("id")
-    floor = table.select("id").join(deleted, "id", "left_anti").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    high_snapshot = table.filter(F.col("id") > floor).select(
-        F.lit(-1).cast("long").alias("seq"), F.lit("snapshot").alias("op"), "id"
-    )
+    floor = table.join(deleted, "id", "left_anti").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     moving = requests.filter(
-        (F.col("op") == "new")
-        | (F.col("op").isin("put", "delete") & F.col("id").isNotNull() & (F.col("id") > floor))
+        (F.col("op") == "new") | (F.col("op").isin("put", "delete") & (F.col("id") > floor))
     ).select("seq", "op", "id")
-    events = high_snapshot.unionByName(moving).withColumn("floor", floor)
-    assigned = events.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        lambda pdf: _simulate_new_ids(pdf), "seq long, new_id long"
-    )
-    joined = requests.join(assigned, "seq", "left")
-    return joined.withColumn(
-        "id", F.when(F.col("op") == "new", F.col("new_id")).otherwise(F.col("id"))
-    ).drop("new_id")
+    events = written(consecutive_numbers(moving, "seq", "k"), "id-events")
+    snapshot = table.filter(F.col("id") > floor).select(F.lit(0).cast("long").alias("k"), F.lit("put").alias("op"), "id")
+    settled = []
+
+    def present_before(k: int) -> DataFrame:
+        """Ids above the floor that are present just before event ``k``."""
+        seen = snapshot.unionByName(events.filter((F.col("op") != "new") & (F.col("k") < k)).select("k", "op", "id"))
+        for part in settled:
+            seen = seen.unionByName(part.select("k", F.lit("put").alias("op"), F.col("new_id").alias("id")))
+        last = seen.groupBy("id").agg(F.max_by("op", "k").alias("op"))
+        return last.filter("op = 'put'").select("id")
+
+    def largest(ids: DataFrame) -> int:
+        return max(ids.agg(F.max("id")).first()[0] or floor, floor)
+
+    total, k = events.count(), 1
+    while k <= total:
+        running = _running_largest(events.filter(F.col("k") >= k), largest(present_before(k)), block)
+        running = written(running, "largest-ids")
+        hit = running.filter("op = 'delete' AND id = top").agg(F.min("k")).first()[0]
+        until = total + 1 if hit is None else hit
+        news = running.filter((F.col("op") == "new") & (F.col("k") < until))
+        settled.append(news.select("k", "seq", F.col("top").alias("new_id")))
+        if hit is None:
+            break
+        part = events.filter((F.col("k") >= hit) & (F.col("k") < hit + block))
+        present = written(present_before(hit), "present-ids")
+        part_floor = largest(present.join(part.filter("op = 'delete'").select("id"), "id", "left_anti"))
+        above = present.filter(F.col("id") > part_floor).select(
+            F.lit(0).cast("long").alias("k"), F.lit(-1).cast("long").alias("seq"), F.lit("snapshot").alias("op"), "id"
+        )
+        replayed = above.unionByName(part).withColumn("floor", F.lit(part_floor)).groupBy(F.lit(0).alias("_all")).applyInPandas(
+            _simulate_new_ids, "k long, seq long, new_id long"
+        )
+        settled.append(written(replayed, "new-ids"))
+        k = hit + block
+
+    ids = events.limit(0).select("seq", F.col("id").alias("new_id"))
+    for part in settled:
+        ids = ids.unionByName(part.select("seq", "new_id"))
+    joined = requests.join(ids, "seq", "left")
+    return joined.withColumn("id", F.coalesce("new_id", F.when(F.col("op") != "new", F.col("id")))).drop("new_id")
 
 
 def _request_rows(resolved: DataFrame) -> DataFrame:
@@ -236,13 +286,13 @@ def _replayed_events(table: DataFrame, requests: DataFrame) -> DataFrame:
 def unapplied_requests(table: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests that changed nothing, with the reason: ``seq, op, id, reason``."""
     null_id = requests.filter(F.col("id").isNull() & (F.col("op") != "new")).select(
-        "seq", "op", "id", F.lit("no id").alias("reason")
+        "seq", "op", "id", F.lit("missing id").alias("reason")
     )
     ev = _replayed_events(table, requests).filter((F.col("op") != "snapshot") & ~F.col("applied"))
     reason = (
-        F.when((F.col("op") == "edit") & ~F.col("present_before"), F.lit("id not present"))
+        F.when((F.col("op") == "edit") & ~F.col("present_before"), F.lit("absent id"))
         .when(F.col("op") == "edit", F.lit("empty title"))
-        .when(F.col("op") == "delete", F.lit("id not present"))
+        .when(F.col("op") == "delete", F.lit("absent id"))
     )
     return ev.select("seq", "op", "id", reason.alias("reason")).unionByName(null_id)
 
@@ -272,3 +322,20 @@ def history(table: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("seq").alias("valid_from"),
         F.col("_next").alias("valid_to"),
     )
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids that only one snapshot has, or whose values differ, with both sides' values.
+
+    ``change`` is ``added``, ``removed`` or ``changed``. Text compares exactly and
+    NULL equals only NULL.
+    """
+    values = [c for c in BOOK_COLUMNS if c != "id"]
+    old = before.select("id", F.lit(True).alias("_old"), *[F.col(c).alias(f"old_{c}") for c in values])
+    new = after.select("id", F.lit(True).alias("_new"), *[F.col(c).alias(f"new_{c}") for c in values])
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed")
+    both = old.join(new, "id", "full_outer").withColumn("change", change).filter("change IS NOT NULL")
+    return both.select("id", "change", *[f"old_{c}" for c in values], *[f"new_{c}" for c in values])

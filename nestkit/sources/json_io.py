@@ -10,29 +10,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _is_json_array_path(spark: SparkSession, path: str) -> bool:
-    """True when the first non-blank character of the input is ``[``."""
-    head = (
-        spark.read.text(path, wholetext=False)
-        .select(F.ltrim(F.col("value")).alias("v"))
-        .filter(F.length("v") > 0)
-        .limit(1)
-        .collect()
+def _files_by_layout(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The files at ``path`` as (JSON Lines files, files holding one array).
+
+    A file whose first non-blank character is ``[`` holds an array.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.ltrim("value").alias("v"),
     )
-    return bool(head) and head[0]["v"].startswith("[")
+    first = lines.filter("v != ''").groupBy("file").agg(F.min_by(F.col("v").startswith("["), "place").alias("array"))
+    files = first.collect()  # one row per input file, as many as the reader lists itself
+    return [r["file"] for r in files if not r["array"]], [r["file"] for r in files if r["array"]]
+
+
+def _common_schema(a: T.StructType, b: T.StructType) -> T.StructType:
+    """Fields of both; where types differ, double for numbers and text for the rest."""
+    types = {f.name: f.dataType for f in a}
+    for f in b:
+        known = types.setdefault(f.name, f.dataType)
+        if known != f.dataType:
+            numbers = {known, f.dataType} <= {T.LongType(), T.DoubleType()}
+            types[f.name] = T.DoubleType() if numbers else T.StringType()
+    return T.StructType([T.StructField(name, t) for name, t in types.items()])
 
 
-def scan_json_inferred(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Load JSON records and infer the schema from the data.
 
-    ``multi_line=None`` looks at the input: a file holding one JSON array is
-    read in multi-line mode, anything else as JSON Lines.
+    Each file may hold JSON Lines or one JSON array; a folder may mix both.
     """
-    if multi_line is None:
-        multi_line = _is_json_array_path(spark, path)
-    return spark.read.option("multiLine", multi_line).option("primitivesAsString", False).json(path)
+    by_line, arrays = _files_by_layout(spark, path)
+    if not arrays:
+        return spark.read.json(path)
+    whole = spark.read.option("multiLine", True)
+    if not by_line:
+        return whole.json(arrays)
+    schema = _common_schema(spark.read.json(by_line).schema, whole.json(arrays).schema)
+    return spark.read.schema(schema).json(by_line).unionByName(whole.schema(schema).json(arrays))
 
 
 def scan_json_typed(
@@ -40,17 +59,19 @@ def scan_json_typed(
 ) -> DataFrame:
     """Load records with declared types; undeclared fields are dropped.
 
-    ``FAILFAST`` makes a record that does not decode fail the whole load.
-    Only the columns a query reads are decoded, so a bad value in a column
-    that is pruned away goes unnoticed; nullability is checked afterwards
-    with :func:`nestkit.operators.relational.require_fields`.
+    A record that does not decode fails the whole load, whichever columns the
+    query goes on to use. Nullability is checked afterwards with
+    :func:`nestkit.operators.relational.require_fields`.
     """
-    return (
+    records = (
         spark.read.schema(schema)
         .option("mode", "FAILFAST")
         .option("multiLine", multi_line)
         .json(path)
     )
+    # Spark decodes only the columns that a query needs. This condition always
+    # holds, but needs them all.
+    return records.filter(F.xxhash64(*records.columns) >= F.lit(-(2**63)))
 
 
 def scan_json_nested(

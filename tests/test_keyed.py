@@ -1,5 +1,7 @@
 """Catalogue maintenance against one-by-one replay and small hand cases."""
 
+import random
+
 import duckdb
 import pytest
 
@@ -64,4 +66,48 @@ def test_unapplied_requests(spark):
         REQ_DDL,
     )
     got = sorted((r["seq"], r["reason"]) for r in keyed.unapplied_requests(books, reqs).collect())
-    assert got == [(1, "id not present"), (2, "empty title"), (3, "id not present"), (4, "no id")]
+    assert got == [(1, "absent id"), (2, "empty title"), (3, "absent id"), (4, "missing id")]
+
+
+@pytest.mark.parametrize("block", [1, 3, 50])
+def test_new_ids_do_not_depend_on_block_size(spark, block):
+    # Many deletes of the very largest id, so that running totals and ordered replay take turns.
+    rng = random.Random(block)
+    books = [(i, f"t{i}", "a", None) for i in (1, 2, 5, 6, 7)]
+    changes = []
+    for seq in range(1, 61):
+        op = rng.choice(["new", "new", "put", "delete", "delete", "edit"])
+        changes.append((seq, op, None if op == "new" else rng.randint(4, 12), f"n{seq}", "b", None))
+    table, hist = replay(books, changes)
+    frames = spark.createDataFrame(books, BOOK_DDL), spark.createDataFrame(changes, REQ_DDL)
+    ids = {r["seq"]: r["id"] for r in keyed.assign_new_ids(*frames, block=block).filter("op = 'new'").collect()}
+    created = {v[5]: v[0] for v in hist}
+    assert ids == {c[0]: created[c[0]] for c in changes if c[1] == "new"}
+
+
+def test_snapshot_diff(spark):
+    before = spark.createDataFrame([(1, "a", "x", None), (2, "b", "x", "g"), (3, "c", "x", None)], BOOK_DDL)
+    after = spark.createDataFrame([(1, "a", "x", None), (2, "b", "x", None), (4, "d", "", None)], BOOK_DDL)
+    assert sorted(tuple(r) for r in keyed.snapshot_diff(before, after).collect()) == [
+        (2, "changed", "b", "x", "g", "b", "x", None),
+        (3, "removed", "c", "x", None, None, None, None),
+        (4, "added", None, None, None, "d", "", None),
+    ]
+
+
+def test_snapshot_jobs_write_elsewhere(spark, scratch_dir):
+    books, changes = f"{scratch_dir}/books", f"{scratch_dir}/changes"
+    spark.createDataFrame([(1, "a", "x", None), (4, "b", "x", None)], BOOK_DDL).write.parquet(books)
+    spark.createDataFrame(
+        [(1, "new", None, "n", None, None), (2, "put", 4, "p", "q", None), (3, "edit", 1, "e", None, None)], REQ_DDL
+    ).write.parquet(changes)
+    want = {
+        catalogue.run_book_append: {(1, "a"), (4, "b"), (5, "n")},
+        catalogue.run_book_upsert: {(1, "a"), (4, "p")},
+        catalogue.run_book_title_edit: {(1, "e"), (4, "b")},
+    }
+    for job, rows in want.items():
+        job(spark, books, changes, f"{scratch_dir}/{job.__name__}")
+        assert {(r["id"], r["title"]) for r in spark.read.parquet(f"{scratch_dir}/{job.__name__}").collect()} == rows
+        with pytest.raises(ValueError):
+            job(spark, books, changes, books)

@@ -67,8 +67,21 @@ def test_json_array_file_and_typed_failfast(spark, scratch_dir):
     with open(bad, "w") as f:
         f.write('{"ord": 1, "name": "A", "country": "X", "area": 1.0, "population": 5}\n')
         f.write('{"ord": "not a number", "name": "B"}\n')
-    with pytest.raises(Exception):
-        scan_json_typed(spark, bad, schemas.CITIES).collect()
+    for use in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("name").collect()):
+        with pytest.raises(Exception):
+            use(scan_json_typed(spark, bad, schemas.CITIES))
+
+
+def test_folder_mixing_json_layouts(spark, scratch_dir):
+    # Made-up records: a long array over several lines beside JSON Lines.
+    folder = os.path.join(scratch_dir, "mixed")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        json.dump([{"ord": 1, "area": 1.5}, {"ord": 2, "area": 2.5}, {"ord": 3, "area": None}], f, indent=1)
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('\n{"ord": 4, "area": 7, "name": "D"}\n{"ord": 5, "area": 8, "name": "E"}\n')
+    got = sorted((r["ord"], r["area"], r["name"]) for r in scan_json_inferred(spark, folder).collect())
+    assert got == [(1, 1.5, None), (2, 2.5, None), (3, None, None), (4, 7.0, "D"), (5, 8.0, "E")]
 
 
 def test_newest_extract_job_writes_json(spark, scratch_dir):
