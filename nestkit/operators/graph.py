@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestkit.operators.skew import lookup_join
-from nestkit.session import drop_written, written
+from nestkit.session import drop_written, scratch_path, written
 
 
 def _towards_smaller(edges: DataFrame) -> DataFrame:
@@ -113,3 +113,38 @@ def root_ancestors(parents: DataFrame, node: str = "key", parent: str = "parent"
         F.when(F.col("done"), F.col("a")).alias("root"),
         F.when(F.col("done"), F.col("d")).cast("int").alias("depth"),
     )
+
+
+def unblock_waves(nodes: DataFrame, edges: DataFrame, node: str = "key", blocker: str = "blocker", blocked: str = "blocked") -> DataFrame:
+    """How many rounds of finished work it takes until each node is free.
+
+    ``edges`` between two different nodes count once, others not at all. Returns
+    ``node, open_blockers, wave``: wave 0 has no blockers, and every other node
+    comes one wave after the last of its blockers. Nodes on a cycle, or behind
+    one, have no wave. Each round drops the edges whose blocker is free, so there
+    are as many rounds as waves.
+    """
+    ids = nodes.select(F.col(node).alias("v")).distinct()
+    known = edges.select(F.col(blocker).alias("a"), F.col(blocked).alias("b")).filter("a != b").distinct()
+    known = known.join(ids.withColumnRenamed("v", "a"), "a", "left_semi").join(ids.withColumnRenamed("v", "b"), "b", "left_semi")
+    first = written(known.select("a", "b"), "blocking")
+    blockers = first.groupBy(F.col("b").alias("v")).agg(F.count(F.lit(1)).alias("open_blockers"))
+    # One folder per wave, read back as one table with the wave as a column.
+    waves = scratch_path(nodes.sparkSession, "waves")
+    ids.join(blockers, "v", "left_anti").write.parquet(f"{waves}/wave=0")
+    left, size, wave = first, first.count(), 0
+    while size:
+        waiting = left.select(F.col("b").alias("a")).distinct()
+        still = written(lookup_join(left, waiting, ["a"]).select("a", "b"), "blocking")
+        remaining = still.count()
+        if remaining == size:
+            break
+        wave += 1
+        freed = left.select(F.col("b").alias("v")).distinct().join(still.select(F.col("b").alias("v")), "v", "left_anti")
+        freed.write.parquet(f"{waves}/wave={wave}")
+        if left is not first:
+            drop_written(left)
+        left, size = still, remaining
+    found = nodes.sparkSession.read.schema("v string, wave int").parquet(waves)
+    out = ids.join(blockers, "v", "left").join(found, "v", "left")
+    return out.select(F.col("v").alias(node), F.coalesce("open_blockers", F.lit(0)).alias("open_blockers"), "wave")

@@ -38,10 +38,6 @@ FIELDS = {
     "links": "Linked Issues",
 }
 
-# A catalogue is metadata about an export's columns; anything bigger than this
-# is not a field catalogue and is refused rather than shipped to every task.
-MAX_CATALOG_FIELDS = 100_000
-
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
 STATUS_SCHEMA = (
@@ -54,8 +50,8 @@ LINK_SCHEMA = (
     f"inwardIssue:{SHORT_ISSUE_SCHEMA}, outwardIssue:{SHORT_ISSUE_SCHEMA}>"
 )
 
-BAD_JSON = "fields is not a JSON object"
-BAD_SPRINT = "sprint string does not parse"
+BAD_JSON = "not an object"
+BAD_SPRINT = "bad sprint"
 
 
 # --- catalogue --------------------------------------------------------------
@@ -66,16 +62,17 @@ def current_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_lookup(catalog: DataFrame) -> dict[str, str]:
-    """The current catalogue as a dict, for building parse expressions.
+    """Field ids and display names of the fields in :data:`FIELDS`, for building parse expressions."""
+    used = current_catalog(catalog).filter(F.col("name").isin(*FIELDS.values()))
+    return {r["id"]: r["name"] for r in used.collect()}
 
-    The catalogue is bounded metadata (one row per field of the export); its
-    size is checked before it is brought to the driver.
-    """
-    current = current_catalog(catalog)
-    rows = current.limit(MAX_CATALOG_FIELDS + 1).collect()
-    if len(rows) > MAX_CATALOG_FIELDS:
-        raise ValueError(f"field catalogue holds more than {MAX_CATALOG_FIELDS} ids")
-    return {r["id"]: r["name"] for r in rows}
+
+def require_known_fields(raw: DataFrame, catalog: DataFrame) -> None:
+    """Fail, naming an id, if a well-formed row holds a field id that the catalogue lacks."""
+    ids = raw.select(F.explode(F.json_object_keys("fields")).alias("id")).distinct()
+    unknown = ids.join(catalog.select("id"), "id", "left_anti").agg(F.min("id")).first()[0]
+    if unknown is not None:
+        raise ValueError(f"field id missing from the catalogue: {unknown}")
 
 
 def _ids_for(lookup: dict[str, str], display: str) -> list[str]:
@@ -139,30 +136,28 @@ def _field_text(parsed: Column, lookup: dict[str, str], role: str) -> Column:
     return values[0] if len(values) == 1 else F.coalesce(*values)
 
 
+def _time(text: Column) -> Column:
+    wrong = F.raise_error(F.concat(F.lit("unexpected time format: "), text)).cast("timestamp")
+    known = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+    return F.when(text.isNotNull() & ~F.col("_bad_json"), F.coalesce(known, wrong))
+
+
 def parse_issues(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Every export row parsed, with ``bad_reason`` set on rows that do not parse.
 
-    Fails the query, naming the id, when a well-formed row holds a field id
-    that the catalogue does not know. Only the fields the pipeline uses are
-    decoded; nested values are decoded from their JSON text on demand.
+    Fails, naming the id, when a well-formed row holds a field id that the
+    catalogue does not know, and when a time has an unexpected format. Only the
+    fields the pipeline uses are decoded; nested values are decoded from their
+    JSON text on demand.
     """
+    require_known_fields(raw, catalog)
     lookup = catalog_lookup(catalog)
-    wanted = sorted({i for role in FIELDS for i in _ids_for(lookup, FIELDS[role])})
-    text_schema = T.StructType([T.StructField(i, T.StringType()) for i in wanted])
-    known = F.array(*[F.lit(i) for i in sorted(lookup)]) if lookup else F.array().cast("array<string>")
-
-    keys = F.json_object_keys(F.col("fields"))
-    unknown = F.array_except(keys, known)
-    checked_keys = F.when(
-        F.size(unknown) > 0,
-        F.raise_error(F.concat(F.lit("field id missing from the catalogue: "), F.array_join(unknown, ", "))),
-    ).otherwise(keys)
-
+    text_schema = T.StructType([T.StructField(i, T.StringType()) for i in sorted(lookup)])
     p = F.col("_p")
     step = raw.select(
         "ord",
         "key",
-        checked_keys.alias("_keys"),
+        F.json_object_keys("fields").isNull().alias("_bad_json"),
         F.from_json(F.col("fields"), text_schema).alias("_p"),
     )
     txt = {role: _field_text(p, lookup, role) for role in FIELDS}
@@ -176,11 +171,11 @@ def parse_issues(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BAS
     step = step.select(
         "ord",
         "key",
-        F.col("_keys").isNull().alias("_bad_json"),
+        "_bad_json",
         txt["summary"].alias("summary"),
         status.alias("_status"),
-        F.try_to_timestamp(txt["resolved"], F.lit(TIMESTAMP_FORMAT)).alias("resolved"),
-        F.try_to_timestamp(txt["created"], F.lit(TIMESTAMP_FORMAT)).alias("created"),
+        _time(txt["resolved"]).alias("resolved"),
+        _time(txt["created"]).alias("created"),
         itype.alias("_type"),
         txt["story_points"].try_cast("double").alias("story_points"),
         project.alias("_project"),
@@ -239,21 +234,27 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("bad_reason").isNotNull()).select("ord", "key", F.col("bad_reason").alias("reason"))
 
 
-def latest_good(parsed: DataFrame) -> DataFrame:
+def latest_good(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Good rows only, one per key: the one with the largest ``ord``.
 
+    ``columns`` names what to keep beside ``ord`` and ``key``; the rest is not parsed.
+
     A struct ``max_by`` aggregates partially before the shuffle, so an issue
     exported many times costs one partial row per partition.
     """
     good = parsed.filter(F.col("bad_reason").isNull()).drop("bad_reason")
+    if columns is not None:
+        good = good.select("ord", "key", *columns)
     cols = [c for c in good.columns if c != "key"]
     latest = good.groupBy("key").agg(F.max_by(F.struct(*cols), F.col("ord")).alias("_r"))
     return latest.select("key", "_r.*").select(*good.columns)
 
 
-def issues_from_export(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Typed issues (good rows, latest ``ord`` per key) with their edge arrays."""
-    return latest_good(parse_issues(raw, catalog, base_url))
+def issues_from_export(
+    raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL, columns: list[str] | None = None
+) -> DataFrame:
+    """Typed issues (good rows, latest ``ord`` per key) with their edge arrays, or ``columns`` only."""
+    return latest_good(parse_issues(raw, catalog, base_url), columns)
 
 
 def normalize_issues(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -312,7 +313,9 @@ def name_epics(issues: DataFrame, export: DataFrame) -> DataFrame:
     names = export.filter(F.col("own_epic_name").isNotNull()).select(
         F.col("key").alias("_epic_key"), F.col("own_epic_name").alias("_epic_name")
     )
-    joined = issues.join(names, issues["epic"] == names["_epic_key"], "left")
+    # Issues without an epic get a key of their own that matches nothing, so they don't meet in one task.
+    link = F.coalesce(issues["epic"], F.concat(F.lit("\0"), issues["key"]))
+    joined = issues.join(names, link == names["_epic_key"], "left")
     return joined.withColumn(
         "epic_name", F.when(F.col("epic").isNull(), F.lit(NO_EPIC)).otherwise(F.col("_epic_name"))
     ).withColumn("epic", F.coalesce(F.col("epic"), F.lit(NO_EPIC))).drop("_epic_key", "_epic_name")
@@ -333,7 +336,7 @@ def inherit_parent_epic(named: DataFrame) -> DataFrame:
         F.explode(F.transform("subtasks", lambda s: s["key"])).alias("_child"),
     )
     present = named.select(F.col("key").alias("_child"))
-    edges = parents.join(present, "_child", "left_semi")
+    edges = parents.filter("_child != _parent").join(present, "_child", "left_semi")
     best = edges.groupBy("_child").agg(
         F.max_by(F.struct(F.col("_pe").alias("e"), F.col("_pn").alias("n")), F.col("_parent_ord")).alias("_best")
     )

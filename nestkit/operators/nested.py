@@ -89,3 +89,22 @@ def flatten_array(df: DataFrame, array: str, keep: dict[str, str], element_field
     return exploded.filter(F.col("_e").isNotNull()).select(
         *keep.keys(), "pos", *[F.col("_e").getField(f).alias(f) for f in element_fields]
     )
+
+
+def nest_cities(countries: DataFrame, cities: DataFrame) -> DataFrame:
+    """Country documents with their capital and all their cities embedded.
+
+    Cities belong to the countries whose ``iso`` equals their code exactly and
+    stand in ``ord`` order. The capital is the first of them with the name that
+    the country gives. A document holds all cities of its country, so the
+    largest country sets how much memory a task needs.
+    """
+    fields = ["name", "country", "area", "population"]
+    wanted = cities.join(countries.select(F.col("iso").alias("country")).distinct(), "country", "left_semi")
+    per_code = wanted.groupBy(F.col("country").alias("iso")).agg(
+        F.array_sort(F.collect_list(F.struct("ord", *fields))).alias("_cities")
+    )
+    plain = F.transform("_cities", lambda c: F.struct(*[c[f].alias(f) for f in fields]))
+    docs = countries.join(per_code, "iso", "left").withColumn("cities", F.coalesce(plain, F.array()))
+    capital = F.get(F.filter("cities", lambda c: c["name"] == F.col("capitol")), F.lit(0))
+    return docs.select("ord", "name", "iso", "calling_code", "area", "population", capital.alias("capitol"), "cities")

@@ -11,22 +11,31 @@ large share of the rows is spread over its many stamps and meters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestkit.functions import utc_day
+from nestkit.functions import utc_day, utc_hour_start
+from nestkit.operators.udfs import apply_groups
 
 READING_COLUMNS = ["time", "energy", "network_id", "reliability", "space_id", "uuid", "zone_id", "received_at"]
 STAMP_SECONDS = 15 * 60
 
 
-def dedup_readings(readings: DataFrame) -> DataFrame:
-    """One row per ``(uuid, time)``: the copy with the earliest ``received_at``."""
-    others = [c for c in READING_COLUMNS if c not in ("uuid", "time")]
+def dedup_readings(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(uuid, time)``: the copy with the earliest ``received_at``.
+
+    ``columns`` names the other columns to keep, so that the rest is never read.
+    """
+    kept = READING_COLUMNS if columns is None else ["uuid", "time", *columns]
+    others = [c for c in kept if c not in ("uuid", "time")]
     first = readings.groupBy("uuid", "time").agg(
         F.min_by(F.struct(*others), F.col("received_at")).alias("_r")
     )
-    return first.select(*[F.col(c) if c in ("uuid", "time") else F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+    return first.select(*[F.col(c) if c in ("uuid", "time") else F.col(f"_r.{c}").alias(c) for c in kept])
 
 
 def most_frequent_value(df: DataFrame, col: str) -> "Column":
@@ -98,19 +107,103 @@ def energy_quantiles_estimate(deduped: DataFrame, accuracy: int = 10_000) -> Dat
     ).select("network_id", "readings", F.col("_p")[0].alias("p50_est"), F.col("_p")[1].alias("p95_est"))
 
 
-def spike_flags(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
-    """Readings below zero or above ``factor`` times their meter's median energy."""
+def _with_error_reason(deduped: DataFrame, factor: float) -> DataFrame:
+    """Readings with energy, their meter's median and the ``reason`` to distrust them, if any."""
     medians = deduped.groupBy("uuid").agg(F.median("energy").alias("median"))
-    joined = deduped.select("uuid", "time", "energy").filter(F.col("energy").isNotNull()).join(medians, "uuid")
+    joined = deduped.filter(F.col("energy").isNotNull()).join(medians, "uuid")
     reason = (
         F.when(F.col("energy") < 0, F.lit("negative"))
         .when((F.col("median") > 0) & (F.col("energy") > F.col("median") * F.lit(factor)), F.lit("spike"))
     )
-    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "uuid", "time", "energy", "median", "reason"
+    return joined.withColumn("reason", reason)
+
+
+def spike_flags(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Readings below zero or above ``factor`` times their meter's median energy."""
+    flagged = _with_error_reason(deduped, factor).filter(F.col("reason").isNotNull())
+    return flagged.select("uuid", "time", "energy", "median", "reason")
+
+
+def daily_peak_demand(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Each network's largest demand per UTC day and the earliest stamp that reached it.
+
+    Demand is the energy of all of a network's readings at one stamp, without
+    those that :func:`spike_flags` lists.
+    """
+    sound = _with_error_reason(deduped, factor).filter(F.col("reason").isNull())
+    demand = sound.groupBy("network_id", "time").agg(F.round(F.sum("energy"), 6).alias("demand"))
+    return demand.groupBy("network_id", utc_day("time").alias("day")).agg(
+        F.min_by("time", F.struct(-F.col("demand"), F.col("time"))).alias("peak_time"),
+        F.max("demand").alias("peak_energy"),
+    )
+
+
+def hourly_energy(readings: DataFrame, lateness_hours: int = 2) -> DataFrame:
+    """Energy per network and UTC hour, without readings that came too late.
+
+    A reading counts if it arrived at most ``lateness_hours`` after its hour
+    ended; of several accepted copies the earliest one counts.
+    """
+    start = utc_hour_start("time")
+    end = start + F.make_interval(hours=F.lit(1))
+    accepted = readings.filter(F.col("received_at") <= end + F.make_interval(hours=F.lit(lateness_hours)))
+    first = dedup_readings(accepted, ["network_id", "energy", "received_at"])
+    return first.groupBy("network_id", start.alias("window_start"), end.alias("window_end")).agg(
+        F.sum("energy").alias("energy_sum"), F.count(F.lit(1)).alias("readings")
     )
 
 
+def hourly_differences(expected: DataFrame, found: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Windows that only one of two hourly results has, or whose values differ.
+
+    Sums may differ by ``tolerance``, as doubles depend on the order of adding.
+    """
+    keys = ["network_id", "window_start"]
+    values = ["energy_sum", "readings"]
+    a = expected.select(*keys, *[F.col(v).alias(f"expected_{v}") for v in values])
+    b = found.select(*keys, *[F.col(v).alias(f"found_{v}") for v in values])
+    close = F.abs(F.col("expected_energy_sum") - F.col("found_energy_sum")) <= tolerance
+    both_null = F.col("expected_energy_sum").isNull() & F.col("found_energy_sum").isNull()
+    same = F.col("expected_readings").eqNullSafe(F.col("found_readings")) & (F.coalesce(close, F.lit(False)) | both_null)
+    return a.join(b, keys, "full_outer").filter(~same)
+
+
+SERIES_COLUMNS = "uuid string, micros bigint, energy double, estimated boolean"
+
+
+def interpolate_gaps(series: pd.DataFrame) -> pd.DataFrame:
+    """Complete one meter's series at every missing stamp, estimating energy on straight lines."""
+    step = STAMP_SECONDS * 1_000_000
+    series = series.sort_values("micros")
+    stamps = series["micros"].to_numpy()
+    missing = np.maximum(np.diff(stamps) // step - 1, 0)
+    counts = np.append(missing + 1, 1)  # each reading, followed by its missing stamps
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    micros = np.repeat(stamps, counts) + place * step
+    energy = np.where(place == 0, np.repeat(series["energy"].to_numpy(dtype="float64"), counts), np.nan)
+    known = ~np.isnan(energy)
+    estimated = np.zeros(len(micros), dtype=bool)
+    if known.any():
+        inside = (micros > micros[known][0]) & (micros < micros[known][-1])
+        estimated = ~known & inside
+        origin = micros[0]
+        energy[estimated] = np.interp(micros[estimated] - origin, micros[known] - origin, energy[known])
+    return pd.DataFrame({"uuid": series["uuid"].iloc[0], "micros": micros, "energy": energy, "estimated": estimated})
+
+
+def fill_series(deduped: DataFrame, fill: Callable[[pd.DataFrame], pd.DataFrame] = interpolate_gaps) -> DataFrame:
+    """Pass each meter's whole series to ``fill`` and return the series that it gives back.
+
+    ``fill`` takes and returns one meter's rows: ``uuid``, ``micros`` (UTC
+    microseconds) and ``energy`` with NaN for unknown; the result also says which
+    rows are ``estimated``. A meter sends 35,000 readings a year, so its series
+    fits a task however many meters there are.
+    """
+    series = deduped.select("uuid", F.unix_micros("time").alias("micros"), "energy")
+    filled = apply_groups(series, ["uuid"], fill, SERIES_COLUMNS)
+    return filled.select("uuid", F.timestamp_micros("micros").alias("time"), "energy", "estimated")
+
+
 def daily_rollup(deduped: DataFrame) -> DataFrame:
     """Energy per (network, space, day), per (network, day) and per day, in one result."""
     day = utc_day("time").alias("day")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestkit.operators.skew import lookup_join
+
 
 def select_columns(df: DataFrame, cols: Mapping[str, str] | Iterable[str]) -> DataFrame:
     """Pick and rename columns; keys may be struct paths such as ``capitol.name``.
@@ -143,3 +145,22 @@ def sql_over_views(spark: SparkSession, text: str, **tables: DataFrame) -> DataF
     outlives the call; a result can be passed on as an input of the next.
     """
     return spark.sql(text, **tables)
+
+
+def repair_codes(rows: DataFrame, known: DataFrame, code: str = "country") -> DataFrame:
+    """Match codes with a table of ``known`` ones (column ``iso``) despite padding and case.
+
+    Adds ``status`` and ``iso``: ``exact`` for a known code, ``repaired`` for one
+    that is known once spaces around it are gone and it is in upper case,
+    ``unknown`` or ``missing`` (both without ``iso``). Rows never multiply.
+    """
+    codes = known.select("iso").filter("iso IS NOT NULL").distinct()
+    as_given = codes.select(F.col("iso").alias(code), F.col("iso").alias("_given"))
+    cleaned = codes.select(F.col("iso").alias("_clean"), F.col("iso").alias("_repaired"))
+    found = lookup_join(rows, as_given, [code], "left").withColumn("_clean", F.upper(F.trim(F.col(code))))
+    found = lookup_join(found, cleaned, ["_clean"], "left")
+    status = (
+        F.when(F.col(code).isNull(), "missing").when(F.col("_given").isNotNull(), "exact")
+        .when(F.col("_repaired").isNotNull(), "repaired").otherwise("unknown")
+    )
+    return found.select(*rows.columns, status.alias("status"), F.coalesce("_given", "_repaired").alias("iso"))

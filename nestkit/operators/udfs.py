@@ -1,6 +1,6 @@
 """Running user-supplied logic: per value, per record, per key or per group.
 
-All paths move data through Arrow batches; none is row-at-a-time pickling.
+All paths move data through Arrow batches, without pickling single rows.
 """
 
 from __future__ import annotations
@@ -8,8 +8,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def apply_scalar(df: DataFrame, fn: Callable[[pd.Series], pd.Series], cols: list[str], return_type: str, out: str) -> DataFrame:
@@ -28,6 +30,21 @@ def map_records(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
     return df.mapInPandas(run, schema)
 
 
+def reshape_records(df: DataFrame, fn: Callable[[dict], dict], schema: str) -> DataFrame:
+    """Turn each record into a record with the fields of ``schema``.
+
+    ``fn`` takes and returns one record as a dict; nulls are None. Prefer
+    :func:`map_records` where the function can work on whole columns.
+    """
+    fields = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([fn(r) for r in batch.to_pylist()], schema=fields)
+
+    return df.mapInArrow(run, schema)
+
+
 def fold_by_key(
     df: DataFrame,
     keys: list[str],

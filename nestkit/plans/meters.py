@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestkit.operators import readings as rd
-from nestkit.sources import read_table, write_json
+from nestkit.sources import read_table, write_json, write_table
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 
 
-def _deduped(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.dedup_readings(_readings(spark, folder))
+def _deduped(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """One row per reading, with its meter, its stamp and ``columns`` only."""
+    return rd.dedup_readings(_readings(spark, folder), list(columns))
 
 
 def readings_newest_extract(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
@@ -37,15 +38,15 @@ def readings_for_network(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return _deduped(spark, folder)
+    return rd.dedup_readings(_readings(spark, folder))
 
 
 def network_energy_15min(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.energy_per_stamp(_deduped(spark, folder))
+    return rd.energy_per_stamp(_deduped(spark, folder, "network_id", "energy"))
 
 
 def readings_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.late_arrival_share(_deduped(spark, folder))
+    return rd.late_arrival_share(_deduped(spark, folder, "network_id", "received_at"))
 
 
 def meter_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +62,37 @@ def network_daily_meters_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_energy_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.energy_quantiles_estimate(_deduped(spark, folder))
+    return rd.energy_quantiles_estimate(_deduped(spark, folder, "network_id", "energy"))
 
 
 def energy_spike_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.spike_flags(_deduped(spark, folder))
+    return rd.spike_flags(_deduped(spark, folder, "energy"))
 
 
 def energy_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.daily_rollup(_deduped(spark, folder))
+    return rd.daily_rollup(_deduped(spark, folder, "network_id", "space_id", "energy"))
+
+
+def network_peak_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each network's daily peak demand, without repeated deliveries and measuring errors."""
+    return rd.daily_peak_demand(_deduped(spark, folder, "network_id", "energy"))
+
+
+def run_network_peak_demand(spark: SparkSession, input_folder: str, output_path: str) -> None:
+    """The load job: write every network's daily peaks, replacing the previous table."""
+    write_table(network_peak_demand(spark, input_folder), output_path)
+
+
+def meter_series_fill(spark: SparkSession, folder: str, fill=rd.interpolate_gaps) -> DataFrame:
+    """Every meter's series without gaps; ``fill`` may be any function over a whole series."""
+    return rd.fill_series(_deduped(spark, folder, "energy"), fill)
+
+
+def network_energy_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly energy per network as the stream with two hours of lateness should give it."""
+    return rd.hourly_energy(_readings(spark, folder))
+
+
+def run_hourly_energy_check(spark: SparkSession, input_folder: str, windows: DataFrame, output_path: str) -> None:
+    """Write the windows in which a streaming result differs from the one computed in batch."""
+    write_table(rd.hourly_differences(network_energy_hourly(spark, input_folder), windows), output_path)

@@ -299,3 +299,39 @@ def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
         "country string, density_sum double, city_count bigint",
         "country string, city_count bigint, density_sum double, mean_density double",
     )
+
+
+def country_documents_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole country documents from the flat country and city tables."""
+    return nested.nest_cities(_countries(spark, folder), _cities(spark, folder))
+
+
+def run_country_documents_build(spark: SparkSession, input_folder: str, output_path: str) -> None:
+    """The nesting job: write the documents as JSON, with nulls and empty arrays, replacing the folder."""
+    write_json(country_documents_build(spark, input_folder), output_path)
+
+
+def city_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's country code as given, whether it is known, and the known code it stands for."""
+    repaired = relational.repair_codes(_cities(spark, folder), _countries(spark, folder))
+    return repaired.select("ord", "name", "country", "status", "iso")
+
+
+def run_city_code_repair(spark: SparkSession, input_folder: str, matched_path: str, unmatched_path: str) -> None:
+    """The clean-up job: write matched cities under their known code and set the others aside."""
+    cities = _cities(spark, input_folder)
+    repaired = relational.repair_codes(cities, _countries(spark, input_folder))
+    matched = repaired.filter("iso IS NOT NULL").withColumn("country", F.col("iso"))
+    write_table(matched.select(*cities.columns), matched_path)
+    write_table(repaired.filter("iso IS NULL").drop("iso"), unmatched_path)
+
+
+def _upper_case_country(city: dict) -> dict:
+    return {"name": city["name"], "country": city["country"] and city["country"].upper()}
+
+
+def user_record_function(
+    spark: SparkSession, folder: str, fn=_upper_case_country, schema: str = "name string, country string"
+) -> DataFrame:
+    """City records turned into records of another shape by a function of one record."""
+    return udfs.reshape_records(_cities(spark, folder), fn, schema)

@@ -11,11 +11,22 @@ from nestkit.session import written
 from nestkit.sources import read_table, write_table
 
 
-def _issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed issues of the export in ``folder``: good rows, latest ``ord`` per key."""
-    raw = read_table(spark, folder, "raw_issues")
-    catalog = read_table(spark, folder, "field_catalog")
-    return iss.issues_from_export(raw, catalog)
+def _export(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "raw_issues"), read_table(spark, folder, "field_catalog")
+
+
+def _issues(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Issues of the export in ``folder`` (good rows, latest ``ord`` per key) with ``columns`` only."""
+    return iss.issues_from_export(*_export(spark, folder), columns=list(columns))
+
+
+def _stored_issues(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """:func:`_issues` written once, for queries that join issues with each other."""
+    return written(_issues(spark, folder, *columns), "issues")
+
+
+def _issues_with_epics(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return iss.assign_epics(_stored_issues(spark, folder, "epic", "own_epic_name", "subtasks", *columns))
 
 
 def field_catalog_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +39,13 @@ def run_field_catalog(spark: SparkSession, input_folder: str, output_path: str)
 
 
 def issue_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return _issues(spark, folder).select(*iss.NORMALIZED_COLUMNS)
+    columns = [c for c in iss.NORMALIZED_COLUMNS if c not in ("ord", "key")]
+    return _issues(spark, folder, *columns)
+
+
+def issue_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows that do not parse, each with the reason."""
+    return iss.quarantine(iss.parse_issues(*_export(spark, folder)))
 
 
 def run_issue_normalize(spark: SparkSession, input_folder: str, output_folder: str) -> None:
@@ -38,9 +55,7 @@ def run_issue_normalize(spark: SparkSession, input_folder: str, output_folder: s
     duplicates rows. The parsed export is written once and all four
     tables are written from it.
     """
-    raw = read_table(spark, input_folder, "raw_issues")
-    catalog = read_table(spark, input_folder, "field_catalog")
-    parsed = written(iss.parse_issues(raw, catalog), "issues")
+    parsed = written(iss.parse_issues(*_export(spark, input_folder)), "issues")
     issues = iss.latest_good(parsed)
     out = output_folder.rstrip("/")
     write_table(issues.select(*iss.NORMALIZED_COLUMNS), f"{out}/issues")
@@ -50,7 +65,7 @@ def run_issue_normalize(spark: SparkSession, input_folder: str, output_folder: s
 
 
 def issue_epic_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.assign_epics(_issues(spark, folder)).select("key", "epic", "epic_name", "inherited")
+    return _issues_with_epics(spark, folder).select("key", "epic", "epic_name", "inherited")
 
 
 def issue_search(
@@ -63,12 +78,18 @@ def issue_search(
     only_active: bool = True,
     max_results: int | None = 50,
 ) -> DataFrame:
-    found = iss.search_issues(_issues(spark, folder), project, component, sprint, epic, only_active, max_results)
+    issues = _stored_issues(
+        spark, folder, "summary", "status_name", "resolved", "project_key", "project_name", "epic", "own_epic_name",
+        "components", "sprints", "subtasks", "main_component", "active_sprint_name",
+    )
+    found = iss.search_issues(issues, project, component, sprint, epic, only_active, max_results)
     return found.select("ord", "key", "summary", "status_name", "epic", "epic_name", "main_component", "active_sprint_name")
 
 
 def issue_report_table(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.issue_table(iss.assign_epics(_issues(spark, folder)))
+    return iss.issue_table(_issues_with_epics(
+        spark, folder, "summary", "status_name", "story_points", "main_component", "active_sprint_name"
+    ))
 
 
 def run_issue_report_table(spark: SparkSession, input_folder: str, output_path: str) -> None:
@@ -80,23 +101,27 @@ EPIC_FIRST = ["epic", "component", "issue"]
 COMPONENT_FIRST = ["component", "epic", "issue"]
 
 
+def _treemap(spark: SparkSession, folder: str, levels: list[str]) -> DataFrame:
+    return iss.hierarchy_nodes(_issues_with_epics(spark, folder, "summary", "main_component"), levels)
+
+
 def issue_treemap_epic_first(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.hierarchy_nodes(iss.assign_epics(_issues(spark, folder)), EPIC_FIRST)
+    return _treemap(spark, folder, EPIC_FIRST)
 
 
 def issue_treemap_component_first(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.hierarchy_nodes(iss.assign_epics(_issues(spark, folder)), COMPONENT_FIRST)
+    return _treemap(spark, folder, COMPONENT_FIRST)
 
 
 def run_issue_treemap(spark: SparkSession, input_folder: str, output_path: str, preset: str = "epic_first") -> None:
     """The hierarchy job: write the node table for the chart."""
     levels = EPIC_FIRST if preset == "epic_first" else COMPONENT_FIRST
-    write_table(iss.hierarchy_nodes(iss.assign_epics(_issues(spark, input_folder)), levels), output_path)
+    write_table(_treemap(spark, input_folder, levels), output_path)
 
 
 def issues_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Full issues for every key listed in any issue's Sub-tasks."""
-    issues = _issues(spark, folder)
+    issues = _stored_issues(spark, folder, "summary", "status_name", "epic", "own_epic_name", "subtasks")
     keys = iss.subtask_edges(issues).select(F.col("child_key").alias("key")).distinct()
     found = iss.get_issues(issues, keys)
     return found.select("key", "ord", "summary", "status_name", "epic", "epic_name")
@@ -110,20 +135,20 @@ def board_ids_by_name(spark: SparkSession, folder: str, extra_names=("No Such Bo
 
 
 def issue_sprint_memberships(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.sprint_memberships(_issues(spark, folder))
+    return iss.sprint_memberships(_issues(spark, folder, "sprints"))
 
 
 def issue_link_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.link_edges(_issues(spark, folder))
+    return iss.link_edges(_issues(spark, folder, "links"))
 
 
 def issue_subtask_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.subtask_edges(_issues(spark, folder))
+    return iss.subtask_edges(_issues(spark, folder, "subtasks"))
 
 
 def sprint_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Issues and story points committed and resolved per sprint name."""
-    issues = _issues(spark, folder)
+    issues = _issues(spark, folder, "sprints", "story_points", "resolved")
     per_issue = issues.select(
         F.explode(F.array_distinct(F.transform("sprints", lambda s: s["name"]))).alias("sprint"),
         "story_points",
@@ -139,7 +164,7 @@ def sprint_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def epic_progress(spark: SparkSession, folder: str) -> DataFrame:
-    assigned = iss.assign_epics(_issues(spark, folder))
+    assigned = _issues_with_epics(spark, folder, "story_points", "resolved")
     done = F.col("resolved").isNotNull()
     return assigned.groupBy("epic").agg(
         F.max("epic_name").alias("epic_name"),
@@ -151,7 +176,7 @@ def epic_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def component_open_workload(spark: SparkSession, folder: str) -> DataFrame:
-    open_issues = _issues(spark, folder).filter(F.col("resolved").isNull())
+    open_issues = _issues(spark, folder, "project_key", "components", "story_points", "resolved").filter("resolved IS NULL")
     comps = F.array_distinct(F.col("components"))
     listed = F.when(F.size(comps) > 0, comps).otherwise(F.array(F.lit(iss.NO_COMPONENT)))
     per = open_issues.select("project_key", F.explode(listed).alias("component"), "story_points")
@@ -162,13 +187,13 @@ def component_open_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    per = _issues(spark, folder).select("project_key", F.explode(F.array_distinct("labels")).alias("label"))
+    per = _issues(spark, folder, "project_key", "labels").select("project_key", F.explode(F.array_distinct("labels")).alias("label"))
     return per.groupBy("project_key", "label").agg(F.count(F.lit(1)).alias("issues"))
 
 
 def issue_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 90th percentile hours from creation to resolution, per project."""
-    issues = _issues(spark, folder).filter(F.col("created").isNotNull() & F.col("resolved").isNotNull())
+    issues = _issues(spark, folder, "project_key", "created", "resolved").filter(F.col("created").isNotNull() & F.col("resolved").isNotNull())
     seconds = F.unix_micros("resolved") - F.unix_micros("created")
     hours = issues.select("project_key", (seconds.cast("double") / F.lit(3_600_000_000.0)).alias("hours"))
     pct = nearest_rank_percentiles(hours, ["project_key"], "hours", {"median_hours": 0.5, "p90_hours": 0.9})
@@ -176,7 +201,7 @@ def issue_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_category_cube(spark: SparkSession, folder: str) -> DataFrame:
-    issues = _issues(spark, folder)
+    issues = _issues(spark, folder, "project_key", "category_key")
     cube = issues.cube("project_key", "category_key").agg(
         F.count(F.lit(1)).alias("issues"),
         F.grouping("project_key").alias("_gp"),
@@ -192,7 +217,7 @@ def status_category_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linked_issue_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    issues = _issues(spark, folder)
+    issues = _stored_issues(spark, folder, "links")
     edges = iss.link_edges(issues).select(F.col("key").alias("src"), F.col("target_key").alias("dst"))
     return graph.connected_components(issues.select("key"), edges)
 
@@ -208,4 +233,16 @@ def subtask_parents(issues: DataFrame) -> DataFrame:
 
 
 def subtask_root_ancestor(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.root_ancestors(subtask_parents(_issues(spark, folder)))
+    return graph.root_ancestors(subtask_parents(_stored_issues(spark, folder, "subtasks")))
+
+
+def issue_unblock_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Open issues with their open blockers and the round of finished work that frees them."""
+    issues = _stored_issues(spark, folder, "resolved", "links").filter("resolved IS NULL")
+    blocks = iss.link_edges(issues).filter("link_type = 'Blocks'")
+    inward = F.col("direction") == "inward"
+    edges = blocks.select(
+        F.when(inward, F.col("target_key")).otherwise(F.col("key")).alias("blocker"),
+        F.when(inward, F.col("key")).otherwise(F.col("target_key")).alias("blocked"),
+    )
+    return graph.unblock_waves(issues.select("key"), edges)

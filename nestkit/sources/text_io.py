@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path`` (column ``value``)."""
+    """One row per line of the text files at ``path`` (column ``value``).
+
+    A line ends at a line feed, a carriage return, or both in this order.
+    """
     return spark.read.text(path)
 
 
