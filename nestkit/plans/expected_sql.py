@@ -80,8 +80,11 @@ COUNTRY_MEAN_DENSITY_PREROUNDED = f"""
 WITH n AS ({_NAMES}),
 d AS (SELECT n.country_name, {_half_up(_density('c.population', 'c.area'))} AS rd
       FROM cities c JOIN n ON c.country = n.iso)
-SELECT country_name, {_half_up('sum(CAST(rd AS DECIMAL(38,2))) / count(rd)')} AS mean_density
-FROM d GROUP BY country_name
+-- Whole hundredths, so that exact ties round up.
+, t AS (SELECT country_name, CAST(sum(CAST(rd AS DECIMAL(38,2))) * 100 AS HUGEINT) AS total, count(rd) AS n
+        FROM d GROUP BY country_name)
+SELECT country_name, CASE WHEN n > 0 THEN CAST((2 * total + n) // (2 * n) AS DOUBLE) / 100 END AS mean_density
+FROM t
 """
 
 SINGLE_COUNTRY_MEAN_DENSITY = f"""
@@ -277,3 +280,77 @@ SELECT 'network', network_id, NULL, day, sum(energy), count(*) FROM d GROUP BY n
 UNION ALL
 SELECT 'all', NULL, NULL, day, sum(energy), count(*) FROM d GROUP BY day
 """
+
+NETWORK_PEAK_DEMAND = f"""
+WITH d AS ({_DEDUP}), m AS (SELECT uuid, median(energy) AS median FROM d GROUP BY uuid),
+s AS (SELECT network_id, {_UTC_DAY} AS day, time, round(sum(energy), 6) AS demand
+      FROM d JOIN m USING (uuid)
+      WHERE energy >= 0 AND NOT (median > 0 AND energy > 100 * median) GROUP BY ALL)
+SELECT network_id, day, time AS peak_time, demand AS peak_energy FROM s
+QUALIFY row_number() OVER (PARTITION BY network_id, day ORDER BY demand DESC, time) = 1
+"""
+
+NETWORK_ENERGY_HOURLY = """
+WITH a AS (SELECT *, date_trunc('hour', time) AS s FROM readings),
+f AS (SELECT * FROM a WHERE received_at <= s + INTERVAL 3 HOUR
+      QUALIFY row_number() OVER (PARTITION BY uuid, time ORDER BY received_at) = 1)
+SELECT network_id, s AS window_start, s + INTERVAL 1 HOUR AS window_end, sum(energy) AS energy_sum, count(*) AS readings
+FROM f GROUP BY network_id, s
+"""
+
+_CITY = "{'name': t.name, 'country': t.country, 'area': t.area, 'population': t.population}"
+
+COUNTRY_DOCUMENTS_BUILD = f"""
+SELECT c.ord, c.name, c.iso, c.calling_code, c.area, c.population,
+       min_by({_CITY}, t.ord) FILTER (t.name = c.capitol) AS capitol,
+       coalesce(list({_CITY} ORDER BY t.ord) FILTER (t.ord IS NOT NULL), []) AS cities
+FROM countries c LEFT JOIN cities t ON t.country = c.iso GROUP BY ALL
+"""
+
+CITY_CODE_REPAIR = """
+WITH k AS (SELECT DISTINCT iso FROM countries), t AS (SELECT *, upper(trim(country, ' ')) AS clean FROM cities)
+SELECT t.ord, t.name, t.country,
+       CASE WHEN t.country IS NULL THEN 'missing' WHEN a.iso IS NOT NULL THEN 'exact'
+            WHEN b.iso IS NOT NULL THEN 'repaired' ELSE 'unknown' END AS status,
+       coalesce(a.iso, b.iso) AS iso
+FROM t LEFT JOIN k a ON t.country = a.iso LEFT JOIN k b ON t.clean = b.iso
+"""
+
+BOOK_DELETE_ABSENT_IDS = """
+SELECT DISTINCT id FROM book_changes WHERE op = 'delete' AND id IS NOT NULL AND id NOT IN (SELECT id FROM books)
+"""
+
+USER_RECORD_FUNCTION = "SELECT name, upper(country) AS country FROM cities"
+
+CITY_COUNTRY_PAIRS = """
+SELECT {'ord': t.ord, 'name': t.name, 'country': t.country, 'area': t.area, 'population': t.population} AS city,
+       {'ord': c.ord, 'name': c.name, 'iso': c.iso, 'calling_code': c.calling_code, 'area': c.area,
+        'population': c.population, 'capitol': c.capitol} AS country
+FROM cities t JOIN countries c ON t.country = c.iso
+"""
+
+COUNTRY_ISO_CONFLICTS = """
+SELECT iso, count(*) AS row_count, list(ord ORDER BY ord) AS ords, list(name ORDER BY ord) AS names
+FROM countries GROUP BY iso HAVING count(*) > 1
+"""
+
+CITY_REQUIRED_FIELDS_FLAGS = """
+WITH m AS (SELECT ord, list_filter([CASE WHEN name IS NULL THEN 'name' END, CASE WHEN country IS NULL THEN 'country' END,
+             CASE WHEN area IS NULL THEN 'area' END, CASE WHEN population IS NULL THEN 'population' END],
+             lambda x: x IS NOT NULL) AS missing FROM cities)
+SELECT ord, missing, len(missing) = 0 AS valid FROM m
+"""
+
+COUNTRIES_WITH_CAPITAL = "SELECT ord, name, iso, capitol FROM countries_full WHERE capitol IS NOT NULL"
+
+CONFORM_COUNTRIES_FULL = """
+SELECT ord, name,
+       CASE WHEN capitol IS NOT NULL THEN {'name': capitol.name, 'population': capitol.population} END AS capitol,
+       list_transform(cities, lambda c: CASE WHEN c IS NOT NULL THEN {'name': c.name, 'population': c.population} END) AS cities
+FROM countries_full
+"""
+
+CITIES_NESTED_BY_COUNTRY = """
+SELECT country, list({'ord': ord, 'name': name, 'country': country, 'area': area, 'population': population} ORDER BY ord) AS cities
+FROM cities GROUP BY country
+"""

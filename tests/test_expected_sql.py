@@ -51,6 +51,18 @@ CASES = {
     "meter_latest_reading": (meters.meter_latest_reading, X.METER_LATEST_READING),
     "energy_spike_flags": (meters.energy_spike_flags, X.ENERGY_SPIKE_FLAGS),
     "energy_daily_rollup": (meters.energy_daily_rollup, X.ENERGY_DAILY_ROLLUP),
+    "network_peak_demand": (meters.network_peak_demand, X.NETWORK_PEAK_DEMAND),
+    "network_energy_hourly": (meters.network_energy_hourly, X.NETWORK_ENERGY_HOURLY),
+    "country_documents_build": (places.country_documents_build, X.COUNTRY_DOCUMENTS_BUILD),
+    "city_code_repair": (places.city_code_repair, X.CITY_CODE_REPAIR),
+    "book_delete_absent_ids": (catalogue.book_delete_absent_ids, X.BOOK_DELETE_ABSENT_IDS),
+    "user_record_function": (places.user_record_function, X.USER_RECORD_FUNCTION),
+    "city_country_pairs": (places.city_country_pairs, X.CITY_COUNTRY_PAIRS),
+    "country_iso_conflicts": (places.country_iso_conflicts, X.COUNTRY_ISO_CONFLICTS),
+    "city_required_fields_flags": (places.city_required_fields_flags, X.CITY_REQUIRED_FIELDS_FLAGS),
+    "countries_with_capital": (places.countries_with_capital, X.COUNTRIES_WITH_CAPITAL),
+    "conform_countries_full_schema": (places.conform_countries_full_schema, X.CONFORM_COUNTRIES_FULL),
+    "cities_nested_by_country": (places.cities_nested_by_country, X.CITIES_NESTED_BY_COUNTRY),
 }
 
 
