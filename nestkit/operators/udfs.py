@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+HELD_STATES = 100_000
+
 
 def apply_scalar(df: DataFrame, fn: Callable[[pd.Series], pd.Series], cols: list[str], return_type: str, out: str) -> DataFrame:
     """Add ``out`` computed by a vectorised user function of the given columns."""
@@ -49,6 +51,7 @@ def fold_by_key(
     df: DataFrame,
     keys: list[str],
     partial: Callable[[pd.DataFrame], pd.DataFrame],
+    combine: Callable[[pd.DataFrame], pd.DataFrame],
     merge: Callable[[pd.DataFrame], pd.DataFrame],
     state_schema: str,
     out_schema: str,
@@ -56,16 +59,25 @@ def fold_by_key(
     """Aggregate with a user-defined mergeable state, per key.
 
     ``partial`` turns a batch of rows into partial states (one row per key
-    present, columns ``keys`` plus the state); ``merge`` turns all partial
-    states of one key into the final row. Partial states are built inside
-    each input partition before the shuffle, so a key holding a large share
-    of the rows arrives at ``merge`` as at most one state per batch.
+    present, columns ``keys`` plus the state), ``combine`` joins states of the
+    same key into one, and ``merge`` turns all states of one key into the final
+    row. Each input partition combines its states before the shuffle, so a key
+    holding a large share of the rows arrives at ``merge`` as about one state per
+    partition. States go out early when a partition has gathered ``HELD_STATES``
+    keys, which bounds its memory.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for batch in batches:
             if len(batch):
-                yield partial(batch)
+                states = partial(batch)
+                held = states if held is None else combine(pd.concat([held, states], ignore_index=True))
+                if len(held) >= HELD_STATES:
+                    yield held
+                    held = None
+        if held is not None:
+            yield held
 
     states = df.mapInPandas(run, state_schema)
     return states.groupBy(*keys).applyInPandas(merge, out_schema)

@@ -275,8 +275,12 @@ def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
         frame = pd.DataFrame({"country": batch["country"], "d": batch["population"].astype("float64") / area})
         g = frame.groupby("country", dropna=False)["d"]
         out = pd.DataFrame({"density_sum": g.sum(min_count=1), "city_count": g.count()}).reset_index()
-        out["city_count"] = out["city_count"].astype("int64")
-        return out
+        return out.astype({"country": object, "city_count": "int64"})
+
+    def combine(states: pd.DataFrame) -> pd.DataFrame:
+        g = states.groupby("country", dropna=False)
+        out = pd.DataFrame({"density_sum": g["density_sum"].sum(min_count=1), "city_count": g["city_count"].sum()})
+        return out.reset_index().astype({"country": object})
 
     def merge(states: pd.DataFrame) -> pd.DataFrame:
         n = int(states["city_count"].sum())
@@ -295,6 +299,7 @@ def user_group_function(spark: SparkSession, folder: str) -> DataFrame:
         cities,
         ["country"],
         partial,
+        combine,
         merge,
         "country string, density_sum double, city_count bigint",
         "country string, city_count bigint, density_sum double, mean_density double",
