@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from string import punctuation
 
 import numpy as np
 
@@ -33,11 +34,46 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.words = str.split if drops_space else _WORD_WITH_SPACE.findall
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) if drops_space else None
+        self.ends = None  # which ids end a word, if ids tell
+        if suffix:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Encode words made of letters in one call and cut the ids where words end.
+
+        A few letters turn into a letter and a mark, which makes two words of
+        one; then the number of ends differs, and nothing is learned.
+        """
+        found = self._encode([" ".join(stems)])[0]
+        stops = (4 * (np.flatnonzero(self.ends[np.frombuffer(found, "<u4")]) + 1)).tolist()
+        if len(stops) == len(stems):
+            self.stems.update((w, found[a:b]) for w, a, b in zip(stems, [0, *stops], stops))
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word. Letters and the punctuation after them are encoded apart, as the tokenizer does."""
+        if self.ends is None:
+            return dict(zip(words, self._encode(words)))
+        if len(self.stems) > _WORDS_KEPT:
+            self.stems.clear()
+        stems = [w.rstrip(punctuation) for w in words]
+        tails = [w[len(stem) :] for w, stem in zip(words, stems)]
+        if new := [w for w in {*stems} if w not in self.stems and w.isalpha()]:
+            self._learn_stems(new)
+        for tail in {*tails}:
+            if tail not in self.known:
+                self.known[tail] = self._encode([tail])[0]
+        found = {w: self.stems[stem] + self.known[tail] for w, stem, tail in zip(words, stems, tails) if stem in self.stems}
+        rest = [w for w in words if w not in found]
+        return found | dict(zip(rest, self._encode(rest)))
+
     def encode(self, text: str) -> bytes:
         if _ODD_SPACE.search(text):
             return self._encode([text])[0]
@@ -45,7 +81,7 @@ class TextEncoder:
         parts = list(map(known.get, words))
         if None in parts:
             missing = list({w for w, ids in zip(words, parts) if ids is None})
-            new = dict(zip(missing, self._encode(missing)))
+            new = self._encode_words(missing)
             parts = [new[w] if ids is None else ids for w, ids in zip(words, parts)]
             if len(known) > _WORDS_KEPT:
                 known.clear()

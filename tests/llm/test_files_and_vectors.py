@@ -25,7 +25,9 @@ def tokenizer_file(name):
 @pytest.mark.parametrize("name, drops_space", [("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)])
 def test_word_by_word_encoding_equals_whole_texts(name, drops_space):
     tokens = TextEncoder(tokenizer_file(name), drops_space)
-    for text in [t or "" for t in TEXTS] * 2:
+    # Made up for the test: letters that change when lowered or composed, marks, and punctuation around them.
+    letters = np.random.default_rng(5).choice(list("abİΣßé\u0301\u0958's.,!<|>_-12² \n漢"), (500, 30))
+    for text in [t or "" for t in TEXTS] * 2 + ["".join(x) for x in letters]:
         assert np.frombuffer(tokens.encode(text), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
