@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Whether Spark deletes the shuffle files of a query when it ends, rather than at some later garbage collection.
+_SHUFFLES_GO = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for intermediate data of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -30,10 +34,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the table read back.
 
     This cuts lineage: later jobs read the files, so a lost executor costs no
-    recomputation, and the rows are the same however often they are read.
+    recomputation, and the rows are the same however often they are read. The
+    write's shuffle files go when it ends, so a job of many steps never needs
+    disk for those of all steps together.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(_SHUFFLES_GO, "false")
+    conf.set(_SHUFFLES_GO, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_SHUFFLES_GO, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
