@@ -126,12 +126,21 @@ def _similar(docs: DataFrame, first: DataFrame, pairs: DataFrame, similarity: fl
             yield pd.DataFrame(rows, columns=["line", "text"])
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets, chars = {}, 0  # a line's pairs stand together, so its shingles are kept for the next ones
         for batch in batches:
             alike = []
             for x, y in zip(batch["x"], batch["y"]):
-                p = shingles(x)
-                fits = len(p) <= len(y) / similarity  # else y has too few shingles, whatever they are
-                q = shingles(y) if fits else set()
+                if chars > _BATCH_CHARS:
+                    sets, chars = {}, 0
+                if y not in sets:
+                    sets[y], chars = shingles(y), chars + len(y)
+                q = sets[y]
+                if len(q) > len(x) / similarity:  # x has too few shingles, whatever they are
+                    alike.append(False)
+                    continue
+                if x not in sets:
+                    sets[x], chars = shingles(x), chars + len(x)
+                p = sets[x]
                 both = len(p & q)
                 alike.append(both >= similarity * (len(p) + len(q) - both))
             yield batch.loc[alike, ["a", "b"]]
