@@ -4,10 +4,15 @@ Lines are compared by their character shingles. MinHash signatures in bands
 bring similar lines together, the shingles themselves decide, and connected
 lines form one component, of which the first occurrence stays. Only different
 lines are compared: copies share an id from the start.
+
+Many lines of one template share a band. A few comparisons each join most of
+those that belong together; lines still apart are then compared wherever their
+rarest shingles allow them to be similar, which misses no pair of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +28,8 @@ from nestkit.session import written
 SHINGLE = 8
 BANDS, ROWS = 10, 4
 _BATCH_CHARS = 1 << 19
+_COUNTERS = 1 << 17
+_PART_LINES = 1000
 _FACTORS = np.random.default_rng(10).integers(1 << 30, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -39,8 +46,8 @@ def _line_id(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line.encode()) - (1 << 63)
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """One 64-bit value per line and band; equal in a band with probability Jaccard ** ROWS."""
+def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the shingles of all lines, one line after the other, and where each line starts."""
     points = np.frombuffer("".join(x.ljust(SHINGLE, "\0") for x in lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.array([max(SHINGLE, len(x)) for x in lines])
     starts = np.cumsum(sizes) - sizes
@@ -53,8 +60,13 @@ def signatures(lines: list[str]) -> np.ndarray:
     ends = (starts + sizes)[:-1]
     for k in range(1, SHINGLE):
         inside[ends - k] = False
-    hashes = hashes[inside[: len(hashes)]].astype(np.uint32)
-    starts = np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
+    return hashes[inside[: len(hashes)]], np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """One 64-bit value per line and band; equal in a band with probability Jaccard ** ROWS."""
+    hashes, starts = _shingle_hashes(lines)
+    hashes = hashes.astype(np.uint32)
     bands = np.zeros((len(lines), BANDS), dtype=np.uint64)
     for k, factor in enumerate(_FACTORS):
         lowest = np.minimum.reduceat(hashes * factor, starts)
@@ -99,24 +111,27 @@ def _signed_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sign, f"line long, doc_id long, nth int, {bands}")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs of lines that share a band.
+def _neighbours(lines: DataFrame) -> DataFrame:
+    """Lines that share a band's ``value`` with others, each with the ``first`` of them and the two before it.
 
-    Lines with the same value in a band are sorted by the next band, so that
-    the most similar stand together; each meets the first and the two before.
-    So a group of thousands gives three pairs a line and band, not all.
+    Lines with the same value are sorted by the next band, so that the most
+    similar stand together. The first line has no row of its own.
     """
     after = dict(zip(_BAND_COLUMNS, [*_BAND_COLUMNS[1:], _BAND_COLUMNS[0]]))
     bands = F.explode(F.array(*[F.struct(F.col(b).alias("value"), F.col(n).alias("next")) for b, n in after.items()]))
     met = lines.select("line", bands.alias("b")).select("line", "b.*")
     same = Window.partitionBy("value").orderBy("next", "line")
     met = met.withColumn("first", F.first("line").over(same)).withColumn("near", F.lag("line").over(same)).withColumn("next_near", F.lag("line", 2).over(same))
-    pairs = met.filter("near IS NOT NULL").select(F.explode(F.array("first", "near", "next_near")).alias("other"), "line").filter("line != other")
-    return pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
+    return met.filter("near IS NOT NULL").drop("next")
 
 
-def _similar(docs: DataFrame, first: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets have at least this Jaccard similarity."""
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Each pair of ``line`` and ``other`` once, as ``a`` and ``b``."""
+    return rows.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
+
+
+def _texts(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``line, text`` of all lines in ``pairs``."""
     wanted = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
     places = first.join(wanted, "line").groupBy("first.doc_id").agg(F.collect_list(F.struct("line", "first.nth")).alias("lines"))
 
@@ -125,6 +140,12 @@ def _similar(docs: DataFrame, first: DataFrame, pairs: DataFrame, similarity: fl
             rows = [(p["line"], plain(parts[p["nth"]])) for text, lines in zip(batch["text"], batch["lines"]) for parts in [text.split("\n")] for p in lines]
             yield pd.DataFrame(rows, columns=["line", "text"])
 
+    return docs.select("doc_id", "text").join(places, "doc_id").mapInPandas(texts, "line long, text string").dropDuplicates(["line"])
+
+
+def _similar(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose shingle sets have at least this Jaccard similarity."""
+
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets, chars = {}, 0  # a line's pairs stand together, so its shingles are kept for the next ones
         for batch in batches:
@@ -145,11 +166,74 @@ def _similar(docs: DataFrame, first: DataFrame, pairs: DataFrame, similarity: fl
                 alike.append(both >= similarity * (len(p) + len(q) - both))
             yield batch.loc[alike, ["a", "b"]]
 
-    found = written(docs.select("doc_id", "text").join(places, "doc_id").mapInPandas(texts, "line long, text string").dropDuplicates(["line"]), "lines")
-    x, y = found.select(F.col("line").alias("a"), F.col("text").alias("x")), found.select(F.col("line").alias("b"), F.col("text").alias("y"))
+    x, y = texts.select(F.col("line").alias("a"), F.col("text").alias("x")), texts.select(F.col("line").alias("b"), F.col("text").alias("y"))
     return lookup_join(lookup_join(pairs, x, ["a"]), y, ["b"]).select("a", "b", "x", "y").mapInPandas(verify, "a long, b long")
 
 
+def _apart(near: DataFrame, labels: DataFrame) -> DataFrame:
+    """``line, label`` of all lines that share a band with lines they weren't compared with and aren't connected to."""
+    larger = near.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("line")).filter("n > 3")  # of up to four lines all pairs were compared
+    members = lookup_join(near.select("value", "line"), larger.select("value"), ["value"]).unionByName(larger.select("value", "line"))
+    members = lookup_join(members, labels.withColumnRenamed("node", "line"), ["line"], "left").withColumn("label", F.coalesce("label", "line"))
+    mixed = members.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    return lookup_join(members, mixed.select("value"), ["value"]).select("line", "label").distinct()
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """About how many lines have a shingle, by the low bits of its hash."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(_COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                total[_shingle_hashes([text])[0] % _COUNTERS] += 1
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": found, "n": total[found]})
+
+    counts = np.zeros(_COUNTERS, dtype=np.float32)  # goes to every task; only the order matters
+    found = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()  # one row at most per counter
+    counts[found["counter"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def _rare_shingles(lines: DataFrame, similarity: float) -> DataFrame:
+    """``line, label, size, shingle, rarest``: of each line as many of its rarest shingles as similar lines can't all lack.
+
+    Two similar lines share one of these shingles, and for the line with fewer
+    shingles it is even among the ``rarest``: were it not, too few would be left to share.
+    """
+    counts = _shingle_counts(lines)
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for line, label, text in zip(batch["line"], batch["label"], batch["text"]):
+                found = np.unique(_shingle_hashes([text])[0])
+                size = len(found)
+                some, fewer = (size - math.ceil(share * size - 1e-6) + 1 for share in (similarity, 2 * similarity / (1 + similarity)))
+                found = found[np.lexsort((found, counts[found % _COUNTERS]))][:some]
+                yield pd.DataFrame({"line": line, "label": label, "size": size, "shingle": found.view(np.int64), "rarest": np.arange(len(found)) < fewer})
+
+    return lines.mapInPandas(rare, "line long, label long, size int, shingle long, rarest boolean")
+
+
+def _remaining_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of lines with different labels that may be similar by their rare shingles.
+
+    Most lines of a common shingle tend to have one label, its ``main`` one;
+    they meet only the others. Its lines are dealt into parts, so that no task gets them all.
+    """
+    labels = rare.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
+    shared = labels.groupBy("shingle").agg(F.count(F.lit(1)).alias("labels"), F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main"))
+    shared = shared.filter("labels > 1").select("shingle", "main", F.ceil(F.col("n") / _PART_LINES).alias("parts"))
+    rows = lookup_join(rare, shared, ["shingle"]).withColumn("in_main", F.col("label") == F.col("main"))
+    meets = F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    fewer = rows.filter("rarest").select("shingle", "line", "label", "size", "parts", meets.alias("in_main"))
+    fewer = fewer.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    other = rows.select("shingle", "in_main", F.pmod("line", "parts").alias("part"), *[F.col(c).alias(n) for c, n in (("line", "other"), ("label", "other_label"), ("size", "other_size"))])
+    met = fewer.join(other, ["shingle", "in_main", "part"]).filter("label != other_label AND size <= other_size")
+    return _pairs(met.filter(F.col("size") >= similarity * F.col("other_size") - 1e-6)).sortWithinPartitions("a")
+
+
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_chars: int = 40) -> DataFrame:
     """Remove lines that nearly repeat an earlier one; earlier is by doc_id, then by place.
 
@@ -163,9 +247,15 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_chars: int = 40)
     signed = written(_signed_lines(docs, least_chars), "line-bands")
     first = F.min(F.struct("doc_id", "nth")).alias("first")
     lines = written(signed.groupBy("line").agg(first, F.count(F.lit(1)).alias("n"), *[F.max(b).alias(b) for b in _BAND_COLUMNS]), "distinct-lines")
-    pairs = written(_candidates(lines), "line-pairs")
-    links = _similar(docs, lines.select("line", "first"), pairs, similarity)
-    labels = component_labels(links, "a", "b")
+    near = written(_neighbours(lines), "band-neighbours")
+    pairs = written(_pairs(near.select("line", F.explode(F.array("first", "near", "next_near")).alias("other")).filter("line != other")), "line-pairs")
+    texts = written(_texts(docs, lines.select("line", "first"), pairs), "lines")
+    labels = component_labels(_similar(texts, pairs, similarity), "a", "b")
+    apart = written(lookup_join(texts, _apart(near, labels), ["line"]), "lines-apart")
+    if not apart.isEmpty():
+        more = written(_remaining_pairs(written(_rare_shingles(apart, similarity), "rare-shingles"), similarity), "remaining-pairs")
+        known = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+        labels = component_labels(known.unionByName(_similar(apart, more, similarity)), "a", "b")
     members = lines.join(labels, lines["line"] == labels["node"], "left").select("line", "first", "n", F.coalesce("label", "line").alias("label"))
     stays = members.groupBy("label").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).filter(F.col("all") > 1)
     repeated = lookup_join(members.select("line", "label"), stays, ["label"]).select("line", "stays")

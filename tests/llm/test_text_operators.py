@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -122,6 +123,31 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark):
         assert found[doc_id] == kept
 
 
+def test_line_dedup_finds_all_similar_lines_of_one_template(spark):
+    """Made-up lines of one template; few are similar, and those that are stand anywhere."""
+    rnd = random.Random(7)
+    word = lambda n: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template = " ".join(word(6) for _ in range(22))
+    lines = [f"{word(13)} {template} {word(13)}" for _ in range(2500)]
+    lines += [f"{x[:-6]}{word(6)}" for x in lines[:1500]]
+    rnd.shuffle(lines)
+    number = {}
+    has = np.zeros((len(lines), 1 << 17), dtype=np.float32)
+    for i, line in enumerate(lines):
+        has[i, [number.setdefault(x, len(number)) for x in shingles(line)]] = 1
+    has = has[:, : len(number)]
+    both, sizes = has @ has.T, has.sum(axis=1)
+    alike = both >= 0.8 * (sizes[:, None] + sizes - both)
+    assert 1000 < (alike.sum() - len(lines)) / 2 < 4000
+    first = list(range(len(lines)))
+    for a, b in np.argwhere(np.triu(alike, 1)).tolist():
+        x, y = sorted((first[a], first[b]))
+        first = [x if f == y else f for f in first] if x != y else first
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.doc_id for r in dedup_lines(docs).filter("n_removed = 0").collect()}
+    assert kept == set(first)
+
+
 def test_disguised_words_are_restored(spark):
     corpus = [(0, "the idiot is stupid and a moron or a loser " * 20)]
     restorer = Restorer(letter_counts(spark.createDataFrame(corpus, "doc_id long, text string")))
