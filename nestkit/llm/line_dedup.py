@@ -75,17 +75,17 @@ def signatures(lines: list[str]) -> np.ndarray:
     return bands.view(np.int64)
 
 
-def _compared_lines(text: str | None, least_chars: int) -> Iterator[tuple[int, str]]:
+def _compared_lines(text: str | None) -> Iterator[tuple[int, str]]:
     for n, line in enumerate((text or "").split("\n")):
-        if len(line) >= least_chars and len(short := plain(line)) >= least_chars:
+        if short := plain(line):
             yield n, short
 
 
 _BAND_COLUMNS = [f"band_{k}" for k in range(BANDS)]
 
 
-def _signed_lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``line, doc_id, nth`` and the signature's bands of every line to compare."""
+def _signed_lines(docs: DataFrame) -> DataFrame:
+    """``line, doc_id, nth`` and the signature's bands of every line that isn't blank."""
 
     def signed(rows: list[tuple], lines: dict[str, int]) -> pd.DataFrame:
         found = pd.DataFrame(rows, columns=["line", "doc_id", "nth", "text"])
@@ -96,7 +96,7 @@ def _signed_lines(docs: DataFrame, least_chars: int) -> DataFrame:
         rows, lines, chars = [], {}, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                for nth, line in _compared_lines(text, least_chars):
+                for nth, line in _compared_lines(text):
                     if line not in lines:
                         lines[line] = len(lines)
                         chars += len(line)
@@ -234,17 +234,17 @@ def _remaining_pairs(rare: DataFrame, similarity: float) -> DataFrame:
     return _pairs(met.filter(F.col("size") >= similarity * F.col("other_size") - 1e-6)).sortWithinPartitions("a")
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_chars: int = 40) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Remove lines that nearly repeat an earlier one; earlier is by doc_id, then by place.
 
     Lines are similar if their sets of 8-character shingles are, without
-    regard to case and white space. Lines shorter than ``least_chars`` stay:
-    they are headings, bullets and blanks. Returns the columns of ``docs`` with
-    the remaining ``text``, and ``n_lines`` and ``n_removed``, which replace
-    columns of that name. A NULL text stays NULL; rows that repeat a doc_id
-    count as one document and all keep the same lines.
+    regard to case and white space; a shorter line is its own only shingle.
+    Blank lines stay. Returns the columns of ``docs`` with the remaining
+    ``text``, and ``n_lines`` and ``n_removed``, which replace columns of that
+    name. A NULL text stays NULL; rows that repeat a doc_id count as one
+    document and all keep the same lines.
     """
-    signed = written(_signed_lines(docs, least_chars), "line-bands")
+    signed = written(_signed_lines(docs), "line-bands")
     first = F.min(F.struct("doc_id", "nth")).alias("first")
     lines = written(signed.groupBy("line").agg(first, F.count(F.lit(1)).alias("n"), *[F.max(b).alias(b) for b in _BAND_COLUMNS]), "distinct-lines")
     near = written(_neighbours(lines), "band-neighbours")

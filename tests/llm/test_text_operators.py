@@ -116,13 +116,19 @@ def test_decontamination_equals_word_windows(spark):
 def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     rows = texts(5, 40)
     found = {r.doc_id: r.text for r in dedup_lines(documents(spark, rows)).collect()}
-    lines = {(i, n): shingles(plain(x)) for i, t, _ in rows for n, x in enumerate((t or "").split("\n")) if len(plain(x)) >= 40}
+    lines = {(i, n): shingles(plain(x)) for i, t, _ in rows for n, x in enumerate((t or "").split("\n")) if plain(x)}
     first = smallest_reachable(sorted(lines), lambda a, b: len(lines[a] & lines[b]) >= 0.8 * len(lines[a] | lines[b]))
     for doc_id, text, _ in rows:
         kept = None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if first.get((doc_id, n), (doc_id, n)) == (doc_id, n))
         assert found[doc_id] == kept
 
 
+def test_line_dedup_compares_short_lines(spark):
+    rows = ["Top\n\nAll rights reserved.\n-", "top\n\nall  rights reserved.\nStop", "-\nread more about this topic here\nTo", "Read more about this topic here!"]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert found == {0: rows[0], 1: "\nStop", 2: "read more about this topic here\nTo", 3: ""}
+
+
 def test_line_dedup_finds_all_similar_lines_of_one_template(spark):
     """Made-up lines of one template; few are similar, and those that are stand anywhere."""
     rnd = random.Random(7)
