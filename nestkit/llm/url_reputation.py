@@ -65,13 +65,14 @@ def _strength(groups: DataFrame, prior: str) -> float:
     return 1 / alike - 1
 
 
-def host_reputation(labelled: DataFrame, deviations: float = 1.64) -> DataFrame:
-    """Posterior share of bad pages per site, from ``site, domain, suffix, bad`` (0 or 1).
+def host_reputation(pages: DataFrame, deviations: float = 1.64) -> DataFrame:
+    """Posterior share of bad pages per site, from ``site, domain, suffix, bad`` (0, 1 or NULL if not known).
 
-    Returns ``site, n, bad_share`` and ``least_share``, which lies ``deviations``
-    standard deviations of the beta posterior below.
+    A site of which no page is known has the share of its domain, and so on
+    upwards. Returns ``site, n`` (known pages), ``bad_share`` and ``least_share``,
+    which lies ``deviations`` standard deviations of the beta posterior below.
     """
-    sites = written(labelled.groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")), "sites")
+    sites = written(pages.groupBy(*LEVELS).agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "sites")
     total = sites.agg(F.sum("n"), F.sum("bad")).first()
     overall = ((total[1] or 0) + 0.5) / ((total[0] or 0) + 1)
     known = sites.withColumn("prior", F.lit(overall))
@@ -93,13 +94,14 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], mos
     holds for subdomains too, and the longest that fits decides. Other pages
     are blocked if their host's share of bad pages surely exceeds ``most_bad``
     by ``outcomes`` (``page_id, bad``; NULLs are ignored). Hosts without
-    labelled pages, and URLs without a host, are allowed. Returns ``page_id,
-    host, path, rule, verdict, bad_share``, a row for each row of ``pages``.
+    labelled pages are judged by their domain, suffix or all pages; URLs without
+    a host are allowed. Returns ``page_id, host, path, rule, verdict,
+    bad_share``, a row for each row of ``pages``.
     """
     parts = with_levels(pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path")))
     known = outcomes.filter("bad IS NOT NULL").groupBy("page_id").agg(F.max("bad").cast("long").alias("bad"))
-    labelled = parts.filter("site != ''").select("page_id", *LEVELS).join(known, "page_id")
-    judged = lookup_join(parts, host_reputation(labelled), ["site"], "left").withColumn("rule", longest_rule(rules))
+    hosted = parts.filter("site != ''").select("page_id", *LEVELS).join(known, "page_id", "left")
+    judged = lookup_join(parts, host_reputation(hosted), ["site"], "left").withColumn("rule", longest_rule(rules))
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)

@@ -114,6 +114,17 @@ def test_url_rules_come_before_reputation(spark):
     assert found[203][2:] == found[204][2:] == ("site.test/fine/", "allow")
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    """Made-up domains: all labelled hosts of one are bad, of the other good."""
+    pages = [(i, f"https://h{i % 40}.{'bad' if i < 200 else 'good'}.test/") for i in range(400)]
+    outcomes = spark.createDataFrame([(i, int(i < 200)) for i, _ in pages], "page_id long, bad int")
+    pages += [(500, "https://new.bad.test/"), (501, "https://new.good.test/"), (502, "https://new.other.test/"), (503, "https://new.example/")]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string"), outcomes, {}).collect()}
+    assert len(found) == len(pages) and [found[i].verdict for i in range(500, 504)] == ["block", "allow", "allow", "allow"]
+    assert found[500].bad_share > 0.9 and found[501].bad_share < 0.1
+    assert abs(found[502].bad_share - 0.5) < 0.1 and abs(found[503].bad_share - 0.5) < 0.1
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((4000, 8)) * rng.uniform(0.5, 2, (4000, 1))
