@@ -33,11 +33,11 @@ _CODE = {c: i + 1 for i, c in enumerate(LETTERS)}
 
 _MARKS = r"[ .\-_*]"
 _SPACED = re.compile(rf"(?<!\w)[^\W\d_](?:{_MARKS}[^\W_]){{3,}}(?!\w)")  # i d i o t, i-d-1-o-t
+_SPACED_END = re.compile(rf"(?:{_MARKS}[^\W_]){{3}}(?!\w)")  # every spaced word ends so, and this is found faster
 _DISGUISED = re.compile(
     r"[\w@$!|+€(]*(?:[^\W\d_][013457-9@$|+€(!](?=[^\W_@$|+€(!])|^[013457-9@$|+€(!]+(?=[^\W\d_]{2}))[\w@$!|+€(]*"  # id1ot, @ss
     r"|\w*([^\W\d_])\1\1\w*"  # idiooot
 )
-_SINGLE = frozenset(LETTERS + "".join(LOOK_ALIKES))
 _WORD = re.compile(r"[^\W\d_]+")
 _SUBSTITUTED, _DOUBLED, _KEPT = -1.0, -1.5, 500_000
 
@@ -100,17 +100,19 @@ class Restorer:
     def chunks(self, text: str) -> set[str]:
         """The text's different stretches without white space, in lower case, with spaced words joined."""
         text = text.lower()
-        found = set(text.split())
-        if len(found & _SINGLE) > 2 or any(x[1:2] in ".-_*" and _SPACED.search(x) for x in found if len(x) > 6):
-            found = set(_SPACED.sub(lambda m: self._decode(m[0]), text).split())
-        return found
+        if _SPACED_END.search(text):
+            text = _SPACED.sub(lambda m: self._decode(m[0]), text)
+        return set(text.split())
 
     def words(self, chunk: str) -> tuple[str, ...]:
-        """The words of one stretch, in plain letters."""
+        """The words of one stretch, in plain letters; a bracket before it may also stand for a letter, so both readings count."""
         if (words := self.seen.get(chunk)) is None:
             if len(self.seen) > _KEPT:
                 self.seen.clear()
-            words = self.seen[chunk] = tuple(_WORD.findall(_DISGUISED.sub(lambda m: self._decode(m[0]), chunk)))
+            words = tuple(_WORD.findall(_DISGUISED.sub(lambda m: self._decode(m[0]), chunk)))
+            if chunk.startswith("("):
+                words += self.words(chunk.lstrip("("))
+            self.seen[chunk] = words
         return words
 
     def restore(self, text: str) -> set[str]:

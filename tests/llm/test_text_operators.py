@@ -161,6 +161,14 @@ def test_disguised_words_are_restored(spark):
         assert word in restorer.restore(shown)
 
 
+def test_spaced_words_are_restored_wherever_they_stand(spark):
+    """Made-up disguises behind quotes and brackets, and of two different letters."""
+    corpus = [(0, "the idiot is a poop and an idiot " * 20)]
+    restorer = Restorer(letter_counts(spark.createDataFrame(corpus, "doc_id long, text string")))
+    for shown, word in {'"i.d.i.o.t"': "idiot", "an (i-d-i-o-t)": "idiot", "such p o o p": "poop", "“i d i o t”": "idiot", "[i*d*i*o*t], so": "idiot"}.items():
+        assert word in restorer.restore(shown), shown
+
+
 def test_toxicity_on_texts_it_has_not_seen(spark):
     """Made-up insults between made-up words; every third text is toxic."""
     rnd = random.Random(6)
