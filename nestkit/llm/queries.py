@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestkit.llm.decontaminate import find_contamination
+from nestkit.llm.license_scan import NOTICES, Template, scan_licenses
 from nestkit.llm.line_dedup import dedup_lines
+from nestkit.llm.merkle import fold, prove_rows, row_digest, siblings
 from nestkit.llm.packing import pack_sequences
+from nestkit.llm.ranked_search import ranked_documents
 from nestkit.llm.repeats import cut_repeats
 from nestkit.llm.simhash import near_duplicate_groups
 from nestkit.llm.token_store import store_round_trip
@@ -22,6 +25,13 @@ from nestkit.sources.tables import table_path
 #: What is known about parts of the web before any page is labelled.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Wordings that name a licence beyond doubt.
+LICENSE_PHRASES = [
+    Template("mit", "under the mit license", exact=True),
+    Template("apache-2", "apache license version 2", exact=True),
+    Template("cc-by-nc", "cc by nc", exact=True),
+]
+
 
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -96,3 +106,44 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier one."""
     return dedup_lines(spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_documents(spark.read.parquet(table_path(folder, "documents")), spark.read.parquet(table_path(folder, "benchmark")), k=10)
+
+
+def documents_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest of all documents, each one's proof, and whether a copy that lost line breaks is found out.
+
+    Half of the documents, by a checksum of their id, are checked without their line breaks.
+    """
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    kept = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", row_digest([*kept, F.col("text")]).alias("leaf"), row_digest([*kept, altered]).alias("seen"))
+    proofs = prove_rows(leaves, group="source", order="doc_id", digest="leaf")
+    folded = proofs.withColumn("folded_root", fold(F.col("seen"), F.col("steps")))
+    proof = F.sha2(siblings(F.col("steps")).cast("binary"), 256).alias("proof_sha256")
+    return folded.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names, by certain phrases and by notices that nearly match."""
+    found = scan_licenses(spark.read.parquet(table_path(folder, "documents")), LICENSE_PHRASES + NOTICES)
+    phrases = F.filter("matches", lambda m: m["exact"])
+    starts = F.transform(phrases, lambda m: m["start"].cast("long"))
+
+    def labels(matches):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
+    )
