@@ -148,3 +148,69 @@ def unblock_waves(nodes: DataFrame, edges: DataFrame, node: str = "key", blocker
     found = nodes.sparkSession.read.schema("v string, wave int").parquet(waves)
     out = ids.join(blockers, "v", "left").join(found, "v", "left")
     return out.select(F.col("v").alias(node), F.coalesce("open_blockers", F.lit(0)).alias("open_blockers"), "wave")
+
+
+def _on_ways(edges: DataFrame) -> DataFrame:
+    """Edges ``a, b`` without those that no cycle can use: something must lead to ``a``, and ``b`` to something.
+
+    Several steps are taken before a result is written, and they go on until nothing changes.
+    """
+    left, size = edges, edges.count()
+    while size:
+        fewer = left
+        for _ in range(3):
+            fewer = fewer.join(fewer.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+            fewer = fewer.join(fewer.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b")
+        fewer = written(fewer, "ways")
+        remaining = fewer.count()
+        if left is not edges:
+            drop_written(left)
+        left = fewer
+        if remaining == size:
+            break
+        size = remaining
+    return left
+
+
+def _spread(edges: DataFrame, marks: DataFrame) -> DataFrame:
+    """``v, mark`` with the smallest mark of every node and all that lead to it along ``edges``."""
+    marks, before = written(marks, "marks"), None
+    while True:
+        now = tuple(marks.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "mark"))).first())
+        if now == before:
+            return marks
+        carried = lookup_join(edges.withColumnRenamed("a", "v"), marks, ["v"]).select(F.col("b").alias("v"), "mark")
+        further = written(marks.unionByName(carried).groupBy("v").agg(F.min("mark").alias("mark")), "marks")
+        drop_written(marks)
+        marks, before = further, now
+
+
+def cycle_sets(nodes: DataFrame, edges: DataFrame, node: str = "key", src: str = "src", dst: str = "dst") -> DataFrame:
+    """Sets of nodes that reach one another along directed ``edges``: ``node, cycle, cycle_size``.
+
+    ``cycle`` is the smallest node of the set; a node on no cycle is a set of its
+    own. Edges to anything outside ``nodes``, to a node itself and repeated ones
+    change nothing.
+
+    Every node learns the smallest node that leads to it. Those that also lead
+    back to that one form a set with it. What is left is searched again without
+    the edges between nodes that learned different ones. Spreading takes as many
+    written steps as the longest shortest way between nodes of a set.
+    """
+    ids = nodes.select(F.col(node).alias("v")).distinct()
+    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a != b").distinct()
+    known = known.join(ids.withColumnRenamed("v", "a"), "a", "left_semi").join(ids.withColumnRenamed("v", "b"), "b", "left_semi")
+    left = _on_ways(written(known.select("a", "b"), "ways"))
+    found = ids.select("v", F.col("v").alias("cycle")).limit(0)
+    while not left.isEmpty():
+        reached = _spread(left, left.select(F.col("a").alias("v"), F.col("a").alias("mark")).distinct())
+        ends = lookup_join(lookup_join(left.withColumnRenamed("a", "v"), reached, ["v"]).select(F.col("v").alias("a"), F.col("mark").alias("from"), F.col("b").alias("v")), reached, ["v"])
+        inside = written(ends.filter(F.col("from") == F.col("mark")).select("a", F.col("v").alias("b"), "mark"), "ways")
+        back = _spread(inside.select(F.col("b").alias("a"), F.col("a").alias("b")), reached.filter("v = mark"))
+        found = found.unionByName(back.select("v", F.col("mark").alias("cycle")))
+        settled = back.select("v")
+        rest = inside.join(settled.withColumnRenamed("v", "a"), "a", "left_anti").join(settled.withColumnRenamed("v", "b"), "b", "left_anti")
+        left = _on_ways(written(rest.select("a", "b"), "ways"))
+    sets = written(ids.join(found, "v", "left").select("v", F.coalesce("cycle", "v").alias("cycle")), "cycles")
+    sizes = sets.groupBy("cycle").agg(F.count(F.lit(1)).alias("cycle_size"))
+    return lookup_join(sets, sizes, ["cycle"]).select(F.col("v").alias(node), "cycle", "cycle_size")

@@ -11,10 +11,12 @@ Python runs per issue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestkit.functions import utc_day
+
 NO_EPIC = "NoEpic"
 NO_COMPONENT = "NoComponent"
 NO_ACTIVE_SPRINT = "NoActiveSprint"
@@ -23,6 +25,7 @@ DEFAULT_BASE_URL = "https://tracker.example.invalid"
 # Display names of the fields the pipeline reads, by the role they play.
 FIELDS = {
     "summary": "Summary",
+    "description": "Description",
     "status": "Status",
     "resolved": "Resolved",
     "created": "Created",
@@ -67,12 +70,13 @@ def catalog_lookup(catalog: DataFrame) -> dict[str, str]:
     return {r["id"]: r["name"] for r in used.collect()}
 
 
-def require_known_fields(raw: DataFrame, catalog: DataFrame) -> None:
-    """Fail, naming an id, if a well-formed row holds a field id that the catalogue lacks."""
-    ids = raw.select(F.explode(F.json_object_keys("fields")).alias("id")).distinct()
-    unknown = ids.join(catalog.select("id"), "id", "left_anti").agg(F.min("id")).first()[0]
-    if unknown is not None:
-        raise ValueError(f"field id missing from the catalogue: {unknown}")
+def _not_an_object(catalog: DataFrame) -> Column:
+    """Whether a row's fields aren't a JSON object; fails, naming an id, where they hold one that the catalogue lacks."""
+    known = catalog.agg(F.collect_set("id")).scalar()
+    keys = F.json_object_keys("fields")
+    unknown = F.array_min(F.array_except(keys, known))
+    fail = F.raise_error(F.concat(F.lit("field id missing from the catalogue: "), unknown)).cast("boolean")
+    return F.when(unknown.isNotNull(), fail).otherwise(keys.isNull())
 
 
 def _ids_for(lookup: dict[str, str], display: str) -> list[str]:
@@ -150,14 +154,13 @@ def parse_issues(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BAS
     fields the pipeline uses are decoded; nested values are decoded from their
     JSON text on demand.
     """
-    require_known_fields(raw, catalog)
     lookup = catalog_lookup(catalog)
     text_schema = T.StructType([T.StructField(i, T.StringType()) for i in sorted(lookup)])
     p = F.col("_p")
     step = raw.select(
         "ord",
         "key",
-        F.json_object_keys("fields").isNull().alias("_bad_json"),
+        _not_an_object(catalog).alias("_bad_json"),
         F.from_json(F.col("fields"), text_schema).alias("_p"),
     )
     txt = {role: _field_text(p, lookup, role) for role in FIELDS}
@@ -173,6 +176,7 @@ def parse_issues(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BAS
         "key",
         "_bad_json",
         txt["summary"].alias("summary"),
+        txt["description"].alias("description"),
         status.alias("_status"),
         _time(txt["resolved"]).alias("resolved"),
         _time(txt["created"]).alias("created"),
@@ -195,6 +199,7 @@ def parse_issues(raw: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BAS
         .when(~F.forall("_sprints", lambda s: s["ok"]), F.lit(BAD_SPRINT))
         .alias("bad_reason"),
         "summary",
+        "description",
         F.col("_status.id").try_cast("bigint").alias("status_id"),
         F.col("_status.name").alias("status_name"),
         F.col("_status.statusCategory.id").try_cast("bigint").alias("category_id"),
@@ -463,6 +468,33 @@ def hierarchy_nodes(assigned: DataFrame, levels: list[str], sep: str = "-") -> D
     )
 
 
+def daily_backlog(issues: DataFrame) -> DataFrame:
+    """Created, resolved and open issues of each project, and their open points, for every UTC day.
+
+    Days run from the project's first issue to the last event of any project. An
+    issue counts as open from its creation to the day before it is resolved. Events
+    are summed per day first, so running totals go over days, not issues.
+    """
+    dated = issues.select("project_key", "story_points", utc_day("created").alias("created_on"), utc_day("resolved").alias("resolved_on"))
+    opens = F.coalesce(F.col("resolved_on") > F.col("created_on"), F.lit(True)).cast("long")
+    points = F.coalesce("story_points", F.lit(0.0)) * opens
+    created = F.struct(F.col("created_on").alias("day"), F.lit(1).alias("created"), F.lit(0).alias("resolved"), opens.alias("open"), points.alias("points"))
+    resolved = F.struct(F.col("resolved_on").alias("day"), F.lit(0).alias("created"), F.lit(1).alias("resolved"), (-opens).alias("open"), (-points).alias("points"))
+    events = dated.select("project_key", F.explode(F.array(created, resolved)).alias("e")).select("project_key", "e.*").filter("day IS NOT NULL")
+    totals = events.groupBy("project_key", "day").agg(*[F.sum(c).alias(c) for c in ("created", "resolved", "open", "points")])
+
+    last = dated.agg(F.greatest(F.max("created_on"), F.max("resolved_on"))).scalar()
+    days = dated.groupBy("project_key").agg(F.min("created_on").alias("first")).select("project_key", F.explode(F.sequence("first", last)).alias("day"))
+    series = Window.partitionBy("project_key").orderBy("day")
+    known = days.alias("d").join(totals.alias("t"), F.col("d.project_key").eqNullSafe(F.col("t.project_key")) & (F.col("d.day") == F.col("t.day")), "left")
+    known = known.select("d.project_key", "d.day", *[F.coalesce(f"t.{c}", F.lit(0)).alias(c) for c in ("created", "resolved", "open", "points")])
+    return known.select(
+        "project_key", "day", "created", "resolved",
+        F.sum("open").over(series).alias("open_issues"),
+        F.round(F.sum("points").over(series), 6).alias("open_points"),
+    )
+
+
 def resolve_board_ids(names: DataFrame, boards: DataFrame, name_col: str = "name") -> DataFrame:
     """Id of the first board (smallest ``ord``) with each exact name; NULL when none."""
     first = boards.groupBy(F.col("name").alias("_bn")).agg(F.min_by("id", "ord").alias("id"))

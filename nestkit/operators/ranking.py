@@ -65,7 +65,7 @@ def nearest_rank_percentiles(
     """
     values = df.filter(F.col(value_col).isNotNull()).select(*group_cols, value_col)
     ranked = positions_within_groups(values, group_cols, [value_col], "_rank")
-    counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    counts = ranked.groupBy(*group_cols).agg(F.max("_rank").alias("n"))
     fractions = {name: Fraction(str(q)) for name, q in quantiles.items()}
     targets = counts.select(
         *group_cols,

@@ -107,7 +107,7 @@ def energy_quantiles_estimate(deduped: DataFrame, accuracy: int = 10_000) -> Dat
     ).select("network_id", "readings", F.col("_p")[0].alias("p50_est"), F.col("_p")[1].alias("p95_est"))
 
 
-def _with_error_reason(deduped: DataFrame, factor: float) -> DataFrame:
+def judged_readings(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
     """Readings with energy, their meter's median and the ``reason`` to distrust them, if any."""
     medians = deduped.groupBy("uuid").agg(F.median("energy").alias("median"))
     joined = deduped.filter(F.col("energy").isNotNull()).join(medians, "uuid")
@@ -120,7 +120,7 @@ def _with_error_reason(deduped: DataFrame, factor: float) -> DataFrame:
 
 def spike_flags(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
     """Readings below zero or above ``factor`` times their meter's median energy."""
-    flagged = _with_error_reason(deduped, factor).filter(F.col("reason").isNotNull())
+    flagged = judged_readings(deduped, factor).filter(F.col("reason").isNotNull())
     return flagged.select("uuid", "time", "energy", "median", "reason")
 
 
@@ -130,7 +130,7 @@ def daily_peak_demand(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
     Demand is the energy of all of a network's readings at one stamp, without
     those that :func:`spike_flags` lists.
     """
-    sound = _with_error_reason(deduped, factor).filter(F.col("reason").isNull())
+    sound = judged_readings(deduped, factor).filter(F.col("reason").isNull())
     demand = sound.groupBy("network_id", "time").agg(F.round(F.sum("energy"), 6).alias("demand"))
     return demand.groupBy("network_id", utc_day("time").alias("day")).agg(
         F.min_by("time", F.struct(-F.col("demand"), F.col("time"))).alias("peak_time"),

@@ -354,3 +354,46 @@ CITIES_NESTED_BY_COUNTRY = """
 SELECT country, list({'ord': ord, 'name': name, 'country': country, 'area': area, 'population': population} ORDER BY ord) AS cities
 FROM cities GROUP BY country
 """
+
+_JUDGED = f"""SELECT d.*, CASE WHEN energy < 0 THEN 'negative' WHEN median > 0 AND energy > 100 * median THEN 'spike' END AS reason
+FROM ({_DEDUP}) d JOIN (SELECT uuid, median(energy) AS median FROM ({_DEDUP}) GROUP BY uuid) USING (uuid) WHERE energy IS NOT NULL"""
+
+FLAGGED_READING_NEIGHBOURS = f"""
+WITH j AS MATERIALIZED ({_JUDGED}), pairs AS (
+  SELECT f.uuid, f.time, row_number() OVER (PARTITION BY f.uuid, f.time ORDER BY s.time DESC, s.uuid) AS n,
+         s.uuid AS neighbour_uuid, s.time AS neighbour_time, s.energy AS neighbour_energy
+  FROM j f JOIN j s ON s.space_id = f.space_id AND s.uuid <> f.uuid AND s.time <= f.time
+  WHERE f.reason IS NOT NULL AND s.reason IS NULL)
+SELECT j.uuid, j.time, energy, reason, neighbour_uuid, neighbour_time, neighbour_energy
+FROM j LEFT JOIN pairs p ON p.uuid = j.uuid AND p.time = j.time AND n = 1 WHERE reason IS NOT NULL
+"""
+
+#: Looks at every 15-minute stamp of each network, so it needs readings at full quarters of an hour.
+NETWORK_OUTAGES = """
+WITH r AS (SELECT DISTINCT network_id, uuid, time FROM readings),
+m AS (SELECT network_id, uuid, min(time) AS a, max(time) AS b FROM r GROUP BY ALL),
+stamps AS (SELECT network_id, unnest(generate_series(min(a), max(b), INTERVAL 15 MINUTE)) AS time FROM m GROUP BY network_id),
+known AS (SELECT s.network_id, s.time, count(*) AS n FROM stamps s JOIN m ON m.network_id = s.network_id AND s.time BETWEEN a AND b GROUP BY ALL),
+seen AS (SELECT network_id, time, count(*) AS n FROM r GROUP BY ALL),
+silent AS (SELECT k.network_id, k.time, k.n - coalesce(s.n, 0) AS silent FROM known k LEFT JOIN seen s USING (network_id, time)
+           WHERE 2 * (k.n - coalesce(s.n, 0)) > k.n),
+runs AS (SELECT *, time - INTERVAL 15 MINUTE * row_number() OVER (PARTITION BY network_id ORDER BY time) AS run FROM silent)
+SELECT network_id, min(time), max(time) + INTERVAL 15 MINUTE, max(silent) FROM runs GROUP BY network_id, run
+"""
+
+#: ``meters`` is the exact number that the query estimates.
+NETWORK_USAGE_PERIODS = f"""
+WITH d AS (SELECT *, {_UTC_DAY} AS day FROM ({_DEDUP})),
+p AS (SELECT 'month' AS period, date_trunc('month', day)::DATE AS first_day, * FROM d
+      UNION ALL SELECT 'week', date_trunc('week', day)::DATE, * FROM d)
+SELECT network_id, period, first_day, count(*) AS readings, sum(energy) AS energy_sum, count(DISTINCT uuid) AS meters
+FROM p GROUP BY ALL
+"""
+
+CAPITAL_SPELLING_CANDIDATES = """
+WITH u AS (SELECT ord, iso, capitol FROM countries WHERE capitol IS NOT NULL AND capitol NOT IN (SELECT name FROM cities)),
+n AS (SELECT DISTINCT name FROM cities)
+SELECT ord, capitol, name AS candidate, levenshtein(capitol, name)::INT AS distance,
+       CASE WHEN name IS NOT NULL THEN EXISTS (SELECT 1 FROM cities c WHERE c.name = n.name AND c.country = iso) END AS own_country
+FROM u LEFT JOIN n ON levenshtein(capitol, name) BETWEEN 1 AND 2
+"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestkit.operators import forecast, meter_watch, usage
 from nestkit.operators import readings as rd
+from nestkit.session import scratch_path, written
 from nestkit.sources import read_table, write_json, write_table
+from nestkit.sources.readings_table import lookup_readings, write_readings
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +99,62 @@ def network_energy_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def run_hourly_energy_check(spark: SparkSession, input_folder: str, windows: DataFrame, output_path: str) -> None:
     """Write the windows in which a streaming result differs from the one computed in batch."""
     write_table(rd.hourly_differences(network_energy_hourly(spark, input_folder), windows), output_path)
+
+
+def flagged_reading_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each suspicious reading beside the latest sound one of another meter in its space."""
+    return meter_watch.flagged_neighbours(_deduped(spark, folder, "energy", "space_id"))
+
+
+def network_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When more than half of a network's meters were silent at once."""
+    return meter_watch.network_outages(_readings(spark, folder))
+
+
+def run_network_outages(spark: SparkSession, input_folder: str, output_path: str) -> None:
+    """The outage job: write every network's outages, replacing the previous table."""
+    write_table(network_outages(spark, input_folder), output_path)
+
+
+def network_usage_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, energy and meters of each network per month and week, from daily summaries."""
+    return usage.usage_by_period(written(usage.daily_usage(_deduped(spark, folder, "network_id", "energy")), "daily-usage"))
+
+
+def run_daily_usage(spark: SparkSession, input_folder: str, output_path: str) -> None:
+    """The usage job: write the daily summaries from which any period can be answered."""
+    write_table(usage.daily_usage(_deduped(spark, input_folder, "network_id", "energy")), output_path)
+
+
+def network_usage_between(spark: SparkSession, daily_path: str, first_day: str, last_day: str) -> DataFrame:
+    """Usage of any period of whole days from the table that :func:`run_daily_usage` wrote."""
+    return usage.usage_between(spark.read.parquet(daily_path), first_day, last_day)
+
+
+def readings_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings, written for quick lookups and read back."""
+    path = scratch_path(spark, "readings-lookup")
+    write_readings(_readings(spark, folder), path)
+    return lookup_readings(spark, path)
+
+
+def run_readings_lookup_table(spark: SparkSession, input_folder: str, output_path: str) -> None:
+    """The storage job: write the readings for quick lookups by network and day, replacing the previous table."""
+    write_readings(_readings(spark, input_folder), output_path)
+
+
+def _sound_readings(spark: SparkSession, folder: str) -> DataFrame:
+    judged = rd.judged_readings(_deduped(spark, folder, "energy"))
+    return written(judged.filter("reason IS NULL").select("uuid", "time", "energy"), "sound-readings")
+
+
+def meter_energy_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for each meter's last day, made without it, beside what was read."""
+    known, last_day = forecast.split_last_day(_sound_readings(spark, folder))
+    return forecast.forecast(last_day.select("uuid", "time", "energy"), forecast.learn_courses(known))
+
+
+def run_meter_energy_forecast(spark: SparkSession, input_folder: str, output_path: str) -> None:
+    """The forecasting job: write what each meter will use in the 24 hours after its latest reading."""
+    readings = _sound_readings(spark, input_folder)
+    write_table(forecast.forecast(forecast.next_day(readings), forecast.learn_courses(readings)), output_path)

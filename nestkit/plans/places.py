@@ -11,6 +11,7 @@ from nestkit.functions import density, round_value
 from nestkit.operators import density as dens
 from nestkit.operators import nested, relational
 from nestkit.operators import udfs
+from nestkit.operators.names import near_names
 from nestkit.sources import read_table, write_json, write_table
 from nestkit.sources.json_io import scan_json_nested
 
@@ -106,6 +107,18 @@ def capital_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     return dens.capital_match_counts(_countries(spark, folder), _cities(spark, folder))
 
 
+def capital_spelling_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """City names spelled almost like a capital that no city is named for, and whether one lies in its country."""
+    cities = _cities(spark, folder)
+    unmatched = _countries(spark, folder).select("ord", "iso", "capitol").filter("capitol IS NOT NULL")
+    unmatched = unmatched.join(cities.select(F.col("name").alias("capitol")), "capitol", "left_anti")
+    near = near_names(unmatched.select(F.col("capitol").alias("name")), cities.select(F.col("name").alias("candidate")))
+    found = unmatched.join(near.withColumnRenamed("name", "capitol"), "capitol", "left")
+    own = cities.select(F.col("name").alias("candidate"), F.col("country").alias("iso"), F.lit(True).alias("own")).distinct()
+    own_country = F.when(F.col("candidate").isNotNull(), F.coalesce("own", F.lit(False))).alias("own_country")
+    return found.join(own, ["candidate", "iso"], "left").select("ord", "capitol", "candidate", "distance", own_country)
+
+
 def country_iso_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return dens.key_conflicts(_countries(spark, folder), "iso", "ord", "name")
 

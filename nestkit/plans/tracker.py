@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nestkit.operators import graph, issues as iss
 from nestkit.operators.ranking import nearest_rank_percentiles
-from nestkit.session import written
+from nestkit.operators.text_search import search_index, write_index
+from nestkit.session import scratch_path, written
 from nestkit.sources import read_table, write_table
 
 
@@ -236,8 +237,8 @@ def subtask_root_ancestor(spark: SparkSession, folder: str) -> DataFrame:
     return graph.root_ancestors(subtask_parents(_stored_issues(spark, folder, "subtasks")))
 
 
-def issue_unblock_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Open issues with their open blockers and the round of finished work that frees them."""
+def _open_and_blocking(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The keys of open issues, and ``blocker, blocked`` as their links say."""
     issues = _stored_issues(spark, folder, "resolved", "links").filter("resolved IS NULL")
     blocks = iss.link_edges(issues).filter("link_type = 'Blocks'")
     inward = F.col("direction") == "inward"
@@ -245,4 +246,46 @@ def issue_unblock_order(spark: SparkSession, folder: str) -> DataFrame:
         F.when(inward, F.col("target_key")).otherwise(F.col("key")).alias("blocker"),
         F.when(inward, F.col("key")).otherwise(F.col("target_key")).alias("blocked"),
     )
-    return graph.unblock_waves(issues.select("key"), edges)
+    return issues.select("key"), edges
+
+
+def issue_unblock_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Open issues with their open blockers and the round of finished work that frees them."""
+    return graph.unblock_waves(*_open_and_blocking(spark, folder))
+
+
+def issue_blocking_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Open issues with the set of issues that block one another, so that none can ever start."""
+    return graph.cycle_sets(*_open_and_blocking(spark, folder), src="blocker", dst="blocked")
+
+
+def run_issue_text_index(spark: SparkSession, input_folder: str, index_path: str) -> None:
+    """Index the summaries and descriptions of all issues for :func:`search_issue_texts`."""
+    write_index(_stored_issues(spark, input_folder, "summary", "description").select("ord", "key", "summary", "description"), index_path, "ord", ["summary", "description"])
+
+
+def search_issue_texts(spark: SparkSession, index_path: str, searches: list[str], max_results: int = 50) -> DataFrame:
+    """The issues that best match each search, from a written index alone."""
+    found = search_index(spark, index_path, searches, max_results)
+    return found.select("search", "rank", "shown.key", "shown.summary", "score")
+
+
+TEXT_SEARCHES = ["investigate login timeout", "billing export crash", "speed up search index"]
+
+
+def issue_text_search(spark: SparkSession, folder: str, searches: list[str] = TEXT_SEARCHES, max_results: int = 50) -> DataFrame:
+    """The search job: index the export's issues, then answer all searches from the index."""
+    index = scratch_path(spark, "issue-index")
+    run_issue_text_index(spark, folder, index)
+    return search_issue_texts(spark, index, searches, max_results)
+
+
+def issue_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues and story points open in each project at the end of every day."""
+    issues = _stored_issues(spark, folder, "project_key", "created", "resolved", "story_points").filter("created IS NOT NULL")
+    return iss.daily_backlog(issues)
+
+
+def run_issue_backlog_daily(spark: SparkSession, input_folder: str, output_path: str) -> None:
+    """The backlog job: write the daily backlog of every project, replacing the previous table."""
+    write_table(issue_backlog_daily(spark, input_folder), output_path)

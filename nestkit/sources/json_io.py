@@ -8,24 +8,34 @@ JSON Lines.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
-    """The files at ``path`` as (JSON Lines files, files holding one array).
+def _holds_array(spark: SparkSession, file: str) -> bool | None:
+    """Whether a file's first character that isn't blank is ``[``; None if there is none. Nothing behind it is read."""
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = stream if codec is None else codec.createInputStream(stream)
+        while (byte := text.read()) >= 0 and byte in b" \t\r\n\xef\xbb\xbf":  # also a byte order mark
+            pass
+        return None if byte < 0 else byte == ord("[")
+    finally:
+        stream.close()
 
-    A file whose first non-blank character is ``[`` holds an array.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.ltrim("value").alias("v"),
-    )
-    first = lines.filter("v != ''").groupBy("file").agg(F.min_by(F.col("v").startswith("["), "place").alias("array"))
-    files = first.collect()  # one row per input file, as many as the reader lists itself
-    return [r["file"] for r in files if not r["array"]], [r["file"] for r in files if r["array"]]
+
+def _files_by_layout(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The files at ``path`` as (JSON Lines files, files holding one array), without blank ones."""
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        arrays = list(pool.map(lambda f: _holds_array(spark, f), files))
+    return [f for f, a in zip(files, arrays) if a is False], [f for f, a in zip(files, arrays) if a]
 
 
 def _common_schema(a: T.StructType, b: T.StructType) -> T.StructType:
