@@ -232,7 +232,12 @@ def apply_changes(table: DataFrame, requests: DataFrame) -> DataFrame:
     the id survives and gives its row; a usable edit after it, or after the
     snapshot when there is none, sets the title.
     """
-    rows = _request_rows(assign_new_ids(table, requests))
+    return apply_resolved(table, assign_new_ids(table, requests))
+
+
+def apply_resolved(table: DataFrame, resolved: DataFrame) -> DataFrame:
+    """:func:`apply_changes` for requests whose new ids are assigned; ``table`` may be cut down to their ids."""
+    rows = _request_rows(resolved)
     usable_edit = (F.col("op") == "edit") & F.col("title").isNotNull() & (F.col("title") != "")
     presence = F.col("op").isin(*PRESENCE_OPS)
     per_id = rows.groupBy("id").agg(

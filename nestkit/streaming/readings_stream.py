@@ -7,21 +7,25 @@ Ingest: each batch is checked against the rules, invalid rows go to
 for their ``(uuid, time)`` go to ``readings/batch=<n>``.
 
 Hourly: a reading belongs to the UTC hour containing its ``time`` and is
-accepted while ``received_at <= window_end + lateness``. Open windows and the
-keys they have counted are kept as versioned state; a window is emitted to
-``windows/batch=<n>`` once the largest ``received_at`` seen has passed its
-deadline, because nothing that arrives later may change it.
+accepted while ``received_at <= window_end + lateness``. A window is emitted to
+``batch=<n>`` once the largest ``received_at`` seen has passed its deadline,
+because nothing that arrives later may change it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from nestkit import schemas
 from nestkit.functions import utc_hour_start
 from nestkit.operators.readings import READING_COLUMNS, dedup_readings
 from nestkit.streaming import commits
+from nestkit.streaming.stateful import keyed_state
 
 
 def invalid_reason():
@@ -67,42 +71,48 @@ def ingested_readings(spark: SparkSession, table: str) -> DataFrame:
     return _stored(spark, f"{table}/readings", schemas.READINGS).select(*READING_COLUMNS)
 
 
-OPEN_SCHEMA = "network_id string, window_start timestamp, energy_sum double, readings bigint"
-SEEN_SCHEMA = "uuid string, time timestamp, window_start timestamp"
-MARK_SCHEMA = "watermark timestamp"
 WINDOW_SCHEMA = "network_id string, window_start timestamp, window_end timestamp, energy_sum double, readings bigint"
+_COUNTED = "network_id string, hour long, energy double"
+_HOUR = 3_600_000_000
 
 
-def _windowed(df: DataFrame) -> DataFrame:
-    start = utc_hour_start("time")
-    return df.withColumn("window_start", start).withColumn("window_end", start + F.expr("INTERVAL 1 HOUR"))
+class _HourlyReadings(StatefulProcessor):
+    """One meter's first accepted copy of each reading, handed on when its hour can no longer change.
 
+    ``hour`` is the hour's start in microseconds. A meter sends a few readings an
+    hour, so its state stays small whatever the size of its network.
+    """
 
-def _state(spark: SparkSession, table: str, n: int):
-    base = f"{table}/state/{commits.batch_name('v=', n)}"
-    return (
-        spark.read.schema(OPEN_SCHEMA).parquet(f"{base}/open"),
-        spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen"),
-        spark.read.schema(MARK_SCHEMA).parquet(f"{base}/mark"),
-    )
+    def __init__(self, lateness: int):
+        self.closed_after = _HOUR + lateness
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.open = handle, handle.getMapState("open", "hour long", "times array<long>, networks array<string>, energies array<double>")
 
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(list(rows)).sort_values("arrived").drop_duplicates("at")
+        for hour, new in arrived.groupby("hour"):
+            times, networks, energies = map(list, self.open.getValue((hour,))) if self.open.containsKey((hour,)) else ([], [], [])
+            new = new[~new["at"].isin(times)]
+            energy = [None if pd.isna(e) else e for e in new["energy"]]
+            self.open.updateValue((hour,), (times + new["at"].tolist(), networks + new["network_id"].tolist(), energies + energy))
+            self.handle.registerTimer((hour + self.closed_after) // 1000)
+        yield pd.DataFrame(columns=["network_id", "hour", "energy"])
 
-def _save_state(spark: SparkSession, table: str, n: int, open_w: DataFrame, seen: DataFrame, mark: DataFrame) -> None:
-    """Commit one state version (three tables) with a single rename."""
-    import uuid
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        hour = expiredTimerInfo.getExpiryTimeInMs() * 1000 - self.closed_after
+        _, networks, energies = self.open.getValue((hour,))
+        self.open.removeKey((hour,))
+        yield pd.DataFrame({"network_id": networks, "hour": hour, "energy": pd.array(energies, "Float64")})
 
-    name = commits.batch_name("v=", n)
-    target = f"{table}/state/{name}"
-    if commits.exists(spark, target):
-        return
-    staged = f"{table}/state/_staging/{name}-{uuid.uuid4().hex}"
-    open_w.write.mode("overwrite").parquet(f"{staged}/open")
-    seen.write.mode("overwrite").parquet(f"{staged}/seen")
-    mark.write.mode("overwrite").parquet(f"{staged}/mark")
-    fs, src = commits._fs(spark, staged)
-    _, dst = commits._fs(spark, target)
-    fs.mkdirs(dst.getParent())
-    fs.rename(src, dst)
+    def close(self) -> None:
+        pass
+
+
+def _hourly_totals(counted: DataFrame) -> DataFrame:
+    totals = counted.groupBy("network_id", "hour").agg(F.sum("energy").alias("energy_sum"), F.count(F.lit(1)).alias("readings"))
+    start, end = F.timestamp_micros("hour"), F.timestamp_micros(F.col("hour") + _HOUR)
+    return totals.select("network_id", start.alias("window_start"), end.alias("window_end"), "energy_sum", "readings")
 
 
 def start_hourly_energy(
@@ -114,67 +124,34 @@ def start_hourly_energy(
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
-    """Hourly energy per network with a fixed lateness; returns the ``StreamingQuery``."""
-    if not commits.committed(spark, f"{table}/state", "v="):
-        _save_state(
-            spark, table, 0,
-            spark.createDataFrame([], OPEN_SCHEMA), spark.createDataFrame([], SEEN_SCHEMA),
-            spark.createDataFrame([], MARK_SCHEMA),
-        )
-    lateness = F.make_interval(hours=F.lit(lateness_hours))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if commits.exists(spark, f"{table}/state/{commits.batch_name('v=', batch_id + 1)}"):
-            return
-        open_w, seen, mark = _state(spark, table, batch_id)
-        accepted = _windowed(batch).filter(F.col("received_at") <= F.col("window_end") + lateness)
-        first = dedup_readings(accepted.select(*READING_COLUMNS))
-        first = _windowed(first).join(seen.select("uuid", "time"), ["uuid", "time"], "left_anti").cache()
-        added = first.groupBy("network_id", "window_start").agg(
-            F.sum("energy").alias("energy_sum"), F.count(F.lit(1)).alias("readings")
-        )
-        merged = open_w.unionByName(added).groupBy("network_id", "window_start").agg(
-            F.sum("energy_sum").alias("energy_sum"), F.sum("readings").alias("readings")
-        )
-        seen_all = seen.unionByName(first.select("uuid", "time", "window_start"))
-        latest = batch.agg(F.max("received_at").alias("watermark")).unionByName(mark).agg(
-            F.max("watermark").alias("watermark")
-        ).cache()
-        mark_value = latest.scalar()
-        deadline = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + lateness
-        closed = F.coalesce(deadline < mark_value, F.lit(False))
-        closing = merged.filter(closed)
-        commits.commit(
-            closing.select("network_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "energy_sum", "readings"),
-            f"{table}/windows",
-            commits.batch_name("batch=", batch_id),
-        )
-        still_open = merged.filter(~closed)
-        keep_seen = seen_all.filter(~closed)
-        _save_state(spark, table, batch_id + 1, still_open, keep_seen, latest)
-        first.unpersist()
-        latest.unpersist()
+    """Append each hour's energy per network to ``table`` once it is final; returns the ``StreamingQuery``.
 
+    Spark keeps the open hours, and the clock, in ``checkpoint``. All meters' parts
+    of an hour come due in the same micro-batch, which adds them up.
+    """
+    lateness = lateness_hours * _HOUR
     stream = spark.readStream.schema(schemas.READINGS).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_path)
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    arrived, hour = F.unix_micros("received_at"), F.unix_micros(utc_hour_start("time"))
+    in_time = stream.withColumns({"at": F.unix_micros("time"), "arrived": arrived, "hour": hour}).filter(F.col("arrived") <= F.col("hour") + _HOUR + lateness)
+    readings = in_time.select("uuid", "network_id", "energy", "at", "arrived", "hour", "received_at").withWatermark("received_at", "1 millisecond")
+    final = readings.groupBy("uuid").transformWithStateInPandas(_HourlyReadings(lateness), _COUNTED, "Append", "eventTime")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        commits.commit(_hourly_totals(batch), table, commits.batch_name("batch=", batch_id))
+
+    writer = final.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with keyed_state(spark):
+        return writer.start()
 
 
 def emitted_windows(spark: SparkSession, table: str) -> DataFrame:
-    return _stored(spark, f"{table}/windows", WINDOW_SCHEMA)
-
+    return _stored(spark, table, WINDOW_SCHEMA)
 
-def windows_at_end_of_input(spark: SparkSession, table: str) -> DataFrame:
-    """All windows once the input has ended: emitted ones plus those still open.
 
-    At the end of a bounded input nothing more can arrive, so the windows
-    still open are final too.
-    """
-    versions = commits.committed(spark, f"{table}/state", "v=")
-    open_w, _, _ = _state(spark, table, versions[-1])
-    still_open = open_w.select(
-        "network_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "energy_sum", "readings",
-    )
-    return emitted_windows(spark, table).unionByName(still_open)
+def windows_at_end_of_input(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
+    """All windows once the input has ended: emitted ones and those still open, which nothing can change either."""
+    state = spark.read.format("statestore").option("stateVarName", "open").load(checkpoint)
+    readings = F.explode(F.arrays_zip("user_map_value.networks", "user_map_value.energies"))
+    counted = state.select("user_map_key.hour", readings.alias("r")).select(F.col("r.networks").alias("network_id"), "hour", F.col("r.energies").alias("energy"))
+    return emitted_windows(spark, table).unionByName(_hourly_totals(counted))
