@@ -6,13 +6,12 @@ lines form one component, of which the first occurrence stays. Only different
 lines are compared: copies share an id from the start.
 
 Many lines of one template share a band. A few comparisons each join most of
-those that belong together; lines still apart are then compared wherever their
-rarest shingles allow them to be similar, which misses no pair of them.
+those that belong together. Where a band's lines are still apart, all of them
+are compared block by block, and only what connects them is returned.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,8 @@ from nestkit.session import written
 SHINGLE = 8
 BANDS, ROWS = 10, 4
 _BATCH_CHARS = 1 << 19
-_COUNTERS = 1 << 17
-_PART_LINES = 1000
+_BLOCK_CHARS = 1 << 19
+_NO_ID = -(1 << 63)
 _FACTORS = np.random.default_rng(10).integers(1 << 30, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -85,22 +84,22 @@ _BAND_COLUMNS = [f"band_{k}" for k in range(BANDS)]
 
 
 def _signed_lines(docs: DataFrame) -> DataFrame:
-    """``line, doc_id, nth`` and the signature's bands of every line that isn't blank."""
+    """``line, doc, version, nth`` and the signature's bands of every line that isn't blank."""
 
     def signed(rows: list[tuple], lines: dict[str, int]) -> pd.DataFrame:
-        found = pd.DataFrame(rows, columns=["line", "doc_id", "nth", "text"])
+        found = pd.DataFrame(rows, columns=["line", "doc", "version", "nth", "text"])
         bands = signatures(list(lines))[found.pop("text").to_numpy()]
         return found.assign(**dict(zip(_BAND_COLUMNS, bands.T)))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, lines, chars = [], {}, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+            for doc, version, text in zip(batch["doc"].tolist(), batch["version"].tolist(), batch["text"]):
                 for nth, line in _compared_lines(text):
                     if line not in lines:
                         lines[line] = len(lines)
                         chars += len(line)
-                    rows.append((_line_id(line), doc_id, nth, lines[line]))
+                    rows.append((_line_id(line), doc, version, nth, lines[line]))
                     if chars > _BATCH_CHARS:
                         yield signed(rows, lines)
                         rows, lines, chars = [], {}, 0
@@ -108,7 +107,7 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
             yield signed(rows, lines)
 
     bands = ", ".join(f"{b} long" for b in _BAND_COLUMNS)
-    return docs.select("doc_id", "text").mapInPandas(sign, f"line long, doc_id long, nth int, {bands}")
+    return docs.select("doc", "version", "text").mapInPandas(sign, f"line long, doc long, version long, nth int, {bands}")
 
 
 def _neighbours(lines: DataFrame) -> DataFrame:
@@ -133,14 +132,14 @@ def _pairs(rows: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
     """``line, text`` of all lines in ``pairs``."""
     wanted = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
-    places = first.join(wanted, "line").groupBy("first.doc_id").agg(F.collect_list(F.struct("line", "first.nth")).alias("lines"))
+    places = first.join(wanted, "line").groupBy("first.doc", "first.version").agg(F.collect_list(F.struct("line", "first.nth")).alias("lines"))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(p["line"], plain(parts[p["nth"]])) for text, lines in zip(batch["text"], batch["lines"]) for parts in [text.split("\n")] for p in lines]
             yield pd.DataFrame(rows, columns=["line", "text"])
 
-    return docs.select("doc_id", "text").join(places, "doc_id").mapInPandas(texts, "line long, text string").dropDuplicates(["line"])
+    return docs.select("doc", "version", "text").join(places, ["doc", "version"]).mapInPandas(texts, "line long, text string").dropDuplicates(["line"])
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -170,68 +169,73 @@ def _similar(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     return lookup_join(lookup_join(pairs, x, ["a"]), y, ["b"]).select("a", "b", "x", "y").mapInPandas(verify, "a long, b long")
 
 
-def _apart(near: DataFrame, labels: DataFrame) -> DataFrame:
-    """``line, label`` of all lines that share a band with lines they weren't compared with and aren't connected to."""
+def _mixed_groups(near: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """``value, line, label, text`` of all lines in groups of a band that hold unconnected lines not compared so far."""
     larger = near.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("line")).filter("n > 3")  # of up to four lines all pairs were compared
     members = lookup_join(near.select("value", "line"), larger.select("value"), ["value"]).unionByName(larger.select("value", "line"))
     members = lookup_join(members, labels.withColumnRenamed("node", "line"), ["line"], "left").withColumn("label", F.coalesce("label", "line"))
     mixed = members.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    return lookup_join(members, mixed.select("value"), ["value"]).select("line", "label").distinct()
+    return lookup_join(lookup_join(members, mixed.select("value"), ["value"]), texts, ["line"])
 
 
-def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """About how many lines have a shingle, by the low bits of its hash."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[_shingle_hashes([text])[0] % _COUNTERS] += 1
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": found, "n": total[found]})
-
-    counts = np.zeros(_COUNTERS, dtype=np.float32)  # goes to every task; only the order matters
-    found = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()  # one row at most per counter
-    counts[found["counter"].to_numpy(np.int64)] = found["n"]
-    return counts
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each group into blocks that a task can compare: ``value, seeks, sought`` and the lines of both sides.
 
+    Most lines of a group tend to have one label already. Only the others
+    ``seek``, and every line is ``sought``. Each side is cut by the length of its
+    texts, and each part of one side meets each part of the other.
+    """
+    size = F.length("text").cast("long")
+    by_label = members.groupBy("value", "label").agg(F.sum(size).alias("chars"))
+    groups = by_label.groupBy("value").agg(F.max_by("label", F.struct("chars", "label")).alias("main"), F.sum("chars").alias("all"), F.max("chars").alias("most"))
+    parts = [F.ceil(c / _BLOCK_CHARS).alias(n) for c, n in ((F.col("all") - F.col("most"), "seeking_parts"), (F.col("all"), "sought_parts"))]
+    rows = lookup_join(members, groups.select("value", "main", *parts), ["value"])
 
-def _rare_shingles(lines: DataFrame, similarity: float) -> DataFrame:
-    """``line, label, size, shingle, rarest``: of each line as many of its rarest shingles as similar lines can't all lack.
+    def dealt(lines: DataFrame, own: str, other: str, seeks: bool) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(other)
+        return lines.select("value", F.pmod(F.xxhash64("line"), f"{own}_parts").alias(own), every, "line", "label", "text", F.lit(seeks).alias("seeks"))
 
-    Two similar lines share one of these shingles, and for the line with fewer
-    shingles it is even among the ``rarest``: were it not, too few would be left to share.
-    """
-    counts = _shingle_counts(lines)
+    return dealt(rows.filter("label != main"), "seeking", "sought", True).unionByName(dealt(rows, "sought", "seeking", False))
 
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for line, label, text in zip(batch["line"], batch["label"], batch["text"]):
-                found = np.unique(_shingle_hashes([text])[0])
-                size = len(found)
-                some, fewer = (size - math.ceil(share * size - 1e-6) + 1 for share in (similarity, 2 * similarity / (1 + similarity)))
-                found = found[np.lexsort((found, counts[found % _COUNTERS]))][:some]
-                yield pd.DataFrame({"line": line, "label": label, "size": size, "shingle": found.view(np.int64), "rarest": np.arange(len(found)) < fewer})
 
-    return lines.mapInPandas(rare, "line long, label long, size int, shingle long, rarest boolean")
+def _bitmaps(shingle_sets: list[np.ndarray]) -> np.ndarray:
+    """Bits that differ between two lines in no more places than their shingles do: the parity of shingles by hash."""
+    bits = 64
+    while bits < 2 * np.median([*map(len, shingle_sets)]):
+        bits *= 2
+    odd = np.array([np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 for s in shingle_sets], dtype=np.uint8)
+    return np.packbits(odd, axis=1).view(np.uint64)
 
 
-def _remaining_pairs(rare: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of lines with different labels that may be similar by their rare shingles.
+def _missing_links(blocks: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of similar lines that connect all labels which similar lines of a block have.
 
-    Most lines of a common shingle tend to have one label, its ``main`` one;
-    they meet only the others. Its lines are dealt into parts, so that no task gets them all.
+    All pairs with different labels count. Those whose bitmaps differ too much
+    can't be similar; the rest are compared by their shingles, the most similar
+    first. A pair that proves similar makes its two labels one, so a block returns
+    fewer pairs than it has lines.
     """
-    labels = rare.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
-    shared = labels.groupBy("shingle").agg(F.count(F.lit(1)).alias("labels"), F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main"))
-    shared = shared.filter("labels > 1").select("shingle", "main", F.ceil(F.col("n") / _PART_LINES).alias("parts"))
-    rows = lookup_join(rare, shared, ["shingle"]).withColumn("in_main", F.col("label") == F.col("main"))
-    meets = F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
-    fewer = rows.filter("rarest").select("shingle", "line", "label", "size", "parts", meets.alias("in_main"))
-    fewer = fewer.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
-    other = rows.select("shingle", "in_main", F.pmod("line", "parts").alias("part"), *[F.col(c).alias(n) for c, n in (("line", "other"), ("label", "other_label"), ("size", "other_size"))])
-    met = fewer.join(other, ["shingle", "in_main", "part"]).filter("label != other_label AND size <= other_size")
-    return _pairs(met.filter(F.col("size") >= similarity * F.col("other_size") - 1e-6)).sortWithinPartitions("a")
+    unlike = (1 - similarity) / (1 + similarity)  # the most that similar lines differ by, as a share of their shingles
+
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.unique(_shingle_hashes([t])[0]) for t in block["text"]]
+        sizes, bits = np.array([*map(len, sets)]), _bitmaps(sets)
+        lines, labels, sought = block["line"].to_numpy(), block["label"].to_numpy().copy(), ~block["seeks"].to_numpy()
+        found = []
+        for x in np.flatnonzero(~sought):
+            most = unlike * (sizes + sizes[x]) + 1e-6
+            others = np.flatnonzero(sought & (labels != labels[x]) & (np.abs(sizes - sizes[x]) <= most))
+            apart = np.bitwise_count(bits[others] ^ bits[x]).sum(axis=1)
+            near = apart <= most[others]
+            for y in others[near][np.argsort(apart[near], kind="stable")]:
+                if labels[y] != labels[x]:
+                    both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                    if both >= similarity * (sizes[x] + sizes[y] - both):
+                        found.append((lines[x], lines[y]))
+                        labels[labels == labels[y]] = labels[x]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return blocks.groupBy("value", "seeking", "sought").applyInPandas(link, "a long, b long")
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -241,29 +245,31 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     regard to case and white space; a shorter line is its own only shingle.
     Blank lines stay. Returns the columns of ``docs`` with the remaining
     ``text``, and ``n_lines`` and ``n_removed``, which replace columns of that
-    name. A NULL text stays NULL; rows that repeat a doc_id count as one
-    document and all keep the same lines.
+    name. A NULL text stays NULL. Equal rows count as one document and keep the
+    same lines; rows with one doc_id and different texts are documents of their
+    own. A missing doc_id comes first.
     """
-    signed = written(_signed_lines(docs), "line-bands")
-    first = F.min(F.struct("doc_id", "nth")).alias("first")
+    source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("version"), "text")
+    signed = written(_signed_lines(source), "line-bands")
+    first = F.min(F.struct("doc", "version", "nth")).alias("first")
     lines = written(signed.groupBy("line").agg(first, F.count(F.lit(1)).alias("n"), *[F.max(b).alias(b) for b in _BAND_COLUMNS]), "distinct-lines")
     near = written(_neighbours(lines), "band-neighbours")
     pairs = written(_pairs(near.select("line", F.explode(F.array("first", "near", "next_near")).alias("other")).filter("line != other")), "line-pairs")
-    texts = written(_texts(docs, lines.select("line", "first"), pairs), "lines")
+    texts = written(_texts(source, lines.select("line", "first"), pairs), "lines")
     labels = component_labels(_similar(texts, pairs, similarity), "a", "b")
-    apart = written(lookup_join(texts, _apart(near, labels), ["line"]), "lines-apart")
-    if not apart.isEmpty():
-        more = written(_remaining_pairs(written(_rare_shingles(apart, similarity), "rare-shingles"), similarity), "remaining-pairs")
+    mixed = written(_mixed_groups(near, labels, texts), "mixed-groups")
+    if not mixed.isEmpty():
         known = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-        labels = component_labels(known.unionByName(_similar(apart, more, similarity)), "a", "b")
+        labels = component_labels(known.unionByName(_missing_links(_in_blocks(mixed), similarity)), "a", "b")
     members = lines.join(labels, lines["line"] == labels["node"], "left").select("line", "first", "n", F.coalesce("label", "line").alias("label"))
     stays = members.groupBy("label").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).filter(F.col("all") > 1)
     repeated = lookup_join(members.select("line", "label"), stays, ["label"]).select("line", "stays")
-    gone = lookup_join(signed.select("line", "doc_id", "nth"), repeated, ["line"]).filter(F.struct("doc_id", "nth") != F.col("stays"))
-    gone = gone.groupBy("doc_id").agg(F.collect_set("nth").alias("gone"))
+    gone = lookup_join(signed.select("line", "doc", "version", "nth"), repeated, ["line"]).filter(F.struct("doc", "version", "nth") != F.col("stays"))
+    gone = gone.groupBy("doc", "version").agg(F.collect_set("nth").alias("gone"))
 
-    gone = gone.select(F.col("doc_id").alias("_doc"), F.col("gone").alias("_gone"))
+    gone = gone.select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("gone").alias("_gone"))
+    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(_NO_ID)) == gone["_doc"]) & (F.xxhash64(docs["text"]) == gone["_version"])
     parts = F.split(F.coalesce("text", F.lit("")), "\n")
     left = F.array_join(F.filter(parts, lambda _, n: ~F.array_contains("_gone", n)), "\n")
-    marked = docs.join(gone, docs["doc_id"] == gone["_doc"], "left").withColumns({"n_lines": F.size(parts), "n_removed": F.greatest(F.size("_gone"), F.lit(0))})
-    return marked.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)).drop("_doc", "_gone")
+    marked = docs.join(gone, same, "left").withColumns({"n_lines": F.size(parts), "n_removed": F.greatest(F.size("_gone"), F.lit(0))})
+    return marked.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)).drop("_doc", "_version", "_gone")

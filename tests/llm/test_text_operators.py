@@ -129,6 +129,13 @@ def test_line_dedup_compares_short_lines(spark):
     assert found == {0: rows[0], 1: "\nStop", 2: "read more about this topic here\nTo", 3: ""}
 
 
+def test_line_dedup_with_repeated_and_missing_ids(spark):
+    long = "a line that is long enough to be compared"
+    rows = [(1, long), (1, f"x\ny\n{long}"), (1, f"x\ny\n{long}"), (None, f"{long}\nz"), (None, None), (2, long)]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in found) == sorted([("None", f"{long}\nz"), ("None", "None"), ("1", ""), ("1", "x\ny"), ("1", "x\ny"), ("2", "")])
+
+
 def test_line_dedup_finds_all_similar_lines_of_one_template(spark):
     """Made-up lines of one template; few are similar, and those that are stand anywhere."""
     rnd = random.Random(7)
