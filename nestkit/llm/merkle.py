@@ -152,7 +152,7 @@ def prove_rows(rows: DataFrame, group: str, order: str, digest: str, wanted: str
     others = [c for c in rows.columns if c not in (group, digest)]
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(_NO_GROUP)).alias("tree")
     leaves = rows.select(tree, F.col(digest).alias("digest"), F.struct(*others).alias("row"))
-    leaves = leaves.withColumns({"first": F.col(f"row.{order}"), "then": F.col("digest")})
+    leaves = written(leaves, "merkle-rows").withColumns({"first": F.col(f"row.{order}"), "then": F.col("digest")})  # digests are made once
     leaves = written(positions_within_groups(leaves, ["tree"], ["first", "then"], "at").withColumn("at", F.col("at") - 1), "merkle-leaves")
     nodes = tree_nodes(leaves)
     subroots = written(_tops(nodes), "merkle-tops")
