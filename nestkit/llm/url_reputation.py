@@ -45,11 +45,15 @@ def longest_rule(rules: dict[str, str]) -> Column:
 
 
 def with_levels(pages: DataFrame) -> DataFrame:
-    """Add ``site`` (the host without user and port), its registered ``domain`` and its ``suffix``."""
+    """Add ``site`` (the host without user and port), its registered ``domain`` and its ``suffix``.
+
+    An IP address is its own domain and suffix: parts of it say nothing about others.
+    """
     site = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":\d*$", "")
     labels = F.split("site", r"\.")
     shared = (F.size(labels) > 2) & (F.length(F.element_at(labels, -1)) == 2) & F.try_element_at(labels, F.lit(-2)).isin(*SHARED_SECOND_LEVELS)
-    last = lambda n: F.when(shared, F.substring_index("site", ".", -1 - n)).otherwise(F.substring_index("site", ".", -n))
+    address = F.col("site").rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
+    last = lambda n: F.when(address, F.col("site")).when(shared, F.substring_index("site", ".", -1 - n)).otherwise(F.substring_index("site", ".", -n))
     return pages.withColumn("site", site).withColumns({"domain": last(2), "suffix": last(1)})
 
 

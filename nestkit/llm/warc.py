@@ -98,11 +98,13 @@ def _through_blank_line(held: bytearray, pieces: Iterator[bytes]) -> bytes:
 
 
 def read_records(stream: BinaryIO, keep_payload: bool = True) -> Iterator[dict]:
-    """Read an archive's records in order, verifying block and payload digests.
+    """Read an archive's records in order, verifying the SHA-1 digests that they have.
 
-    Yields ``headers``, ``payload_bytes`` (for a revisit, the length that its
-    HTTP header gives), ``payload_digest`` and, unless ``keep_payload`` is
-    false, ``payload``. Raises :class:`ArchiveError` on a damaged record.
+    Yields ``headers``, ``payload_bytes``, ``payload_digest`` (None if a revisit
+    names none) and, unless ``keep_payload`` is false, ``payload``. The payload is
+    what follows the HTTP header of a response, and the whole block of records of
+    other types. A revisit has none; its length is the one its HTTP header gives, if
+    any. Raises :class:`ArchiveError` on a damaged record.
     """
     for pieces in _members(stream):
         held = bytearray()
@@ -110,8 +112,12 @@ def read_records(stream: BinaryIO, keep_payload: bool = True) -> Iterator[dict]:
         if not head.startswith(b"WARC/"):
             raise ArchiveError("a record doesn't start with its version")
         headers = _fields(head)
+        kind = headers.get("warc-type")
+        if not headers.get("content-length", "").isdigit():
+            raise ArchiveError("a record doesn't say its length")
         left, block, payload, kept = int(headers["content-length"]), hashlib.sha1(), hashlib.sha1(), []
-        http, size = bytearray(), None
+        http = bytearray() if kind in ("response", "revisit") and headers.get("content-type", "application/http").startswith("application/http") else None
+        size, said = 0, None
         while left:
             if not held:
                 held += next(pieces, b"")
@@ -121,22 +127,29 @@ def read_records(stream: BinaryIO, keep_payload: bool = True) -> Iterator[dict]:
             del held[: len(part)]
             left -= len(part)
             block.update(part)
-            if size is None:
+            if http is not None:
                 http += part
                 if (end := http.find(b"\r\n\r\n")) < 0:
                     continue
-                size, part = int(_fields(bytes(http[:end]))["content-length"]), bytes(http[end + 4 :])
+                said, part, http = _fields(bytes(http[:end])).get("content-length"), bytes(http[end + 4 :]), None
             payload.update(part)
+            size += len(part)
             if keep_payload:
                 kept.append(part)
         if bytes(held) + b"".join(pieces) != b"\r\n\r\n":
             raise ArchiveError("a record is longer than its length says")
-        said = headers["warc-payload-digest"].removeprefix("sha1:")
-        found = {"warc-block-digest": block} | ({"warc-payload-digest": payload} if headers["warc-type"] == "response" else {})
+        if http:
+            raise ArchiveError("an HTTP header doesn't end")
+        found = {"warc-block-digest": block} | ({"warc-payload-digest": payload} if kind != "revisit" else {})
         for name, digest in found.items():
-            if headers[name] != f"sha1:{base64.b32encode(digest.digest()).decode()}":
-                raise ArchiveError(f"{headers['warc-record-id']} doesn't match its {name}")
-        yield {"headers": headers, "payload_bytes": size, "payload_digest": said} | ({"payload": b"".join(kept)} if keep_payload else {})
+            algorithm, _, expected = headers.get(name, "").partition(":")
+            if algorithm == "sha1" and expected != base64.b32encode(digest.digest()).decode():
+                raise ArchiveError(f"{headers.get('warc-record-id')} doesn't match its {name}")
+        if kind == "revisit":
+            size, digest = int(said) if said and said.isdigit() else None, headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        else:
+            digest = base64.b32encode(payload.digest()).decode()
+        yield {"headers": headers, "payload_bytes": size, "payload_digest": digest} | ({"payload": b"".join(kept)} if keep_payload else {})
 
 
 def write_archives(pages: DataFrame, folder: str, least_shared_bytes: int = 0) -> DataFrame:

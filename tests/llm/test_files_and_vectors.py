@@ -125,6 +125,39 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert abs(found[502].bad_share - 0.5) < 0.1 and abs(found[503].bad_share - 0.5) < 0.1
 
 
+def test_addresses_share_nothing(spark):
+    """Made-up addresses: all labelled ones are bad."""
+    pages = [(i, f"http://10.0.{i % 40}.7/") for i in range(400)] + [(500, "http://192.168.3.7:80/"), (501, "http://[::7]/")]
+    outcomes = spark.createDataFrame([(i, 1) for i in range(400)] + [(900 + i, 0) for i in range(400)], "page_id long, bad int")
+    good = [(900 + i, f"http://h{i % 40}.good.test/") for i in range(400)]
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(pages + good, "page_id long, url string"), outcomes, {}).collect()}
+    assert found[0] == "block" and found[500] == found[501] == "allow"
+
+
+def test_archives_of_other_writers():
+    """Made-up records as crawlers write them: digests and HTTP lengths are optional."""
+
+    def member(kind, block, *more):
+        head = [b"WARC/1.0", b"WARC-Type: " + kind, b"WARC-Record-ID: <urn:uuid:1>", b"Content-Length: %d" % len(block), *more]
+        return gzip.compress(b"\r\n".join(head) + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = b"Content-Type: application/http; msgtype=response"
+    records = [
+        member(b"warcinfo", b"software: a crawler\r\n", b"Content-Type: application/warc-fields"),
+        member(b"request", b"GET / HTTP/1.1\r\n\r\n", b"Content-Type: application/http; msgtype=request"),
+        member(b"response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi</p>", http),
+        member(b"revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", http),
+        member(b"metadata", b""),
+    ]
+    found = list(read_records(io.BytesIO(b"".join(records))))
+    assert [r["headers"]["warc-type"] for r in found] == ["warcinfo", "request", "response", "revisit", "metadata"]
+    assert found[2]["payload"] == b"<p>hi</p>" and found[2]["payload_bytes"] == 9 and found[2]["payload_digest"] == payload_digest(b"<p>hi</p>")
+    assert found[3]["payload_bytes"] is None and found[4]["payload"] == b""
+    for damaged in (member(b"response", b"HTTP/1.1 200 OK", http), member(b"resource", b"x", b"WARC-Block-Digest: sha1:AAAA"), gzip.compress(b"WARC/1.0\r\nWARC-Type: metadata\r\n\r\n")):
+        with pytest.raises(ArchiveError):
+            list(read_records(io.BytesIO(damaged)))
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(0)
     x = rng.standard_normal((4000, 8)) * rng.uniform(0.5, 2, (4000, 1))
