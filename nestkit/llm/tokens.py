@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -18,13 +19,44 @@ _WORDS_KEPT = 500_000
 _encoders: dict[tuple[str, bool], "TextEncoder"] = {}
 
 
+class _Letters(dict):
+    """For ``str.translate``: what a tokenizer's model sees of a character within a word, or a blank if it parts words."""
+
+    def __init__(self, tokenizer):
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        before = self.splitter.pre_tokenize_str(" a")
+        self[ord(" ")] = before[0][0][:-1] if len(before) == 1 else " "  # a blank may belong to the word after it
+
+    def __missing__(self, code: int) -> str:
+        inside = f"a{chr(code)}a"
+        pieces = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(inside) if self.normalizer else inside)
+        self[code] = pieces[0][0][1:-1] if len(pieces) == 1 else " "
+        return self[code]
+
+
+class _Words(dict):
+    """Ids by word, found when a word is first asked for."""
+
+    def __init__(self, find):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self.find(word)
+        if len(word) <= _LONGEST_KEPT:
+            if len(self) >= _WORDS_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts as little-endian 32-bit ids, word by word.
 
     Splitting a text where white space follows a word gives the same ids as
     encoding it whole, for tokenizers that cut there before merging (all that
     split words first do). ``drops_space`` says that the tokenizer ignores
-    white space, so a word has the same ids wherever it stands.
+    white space, so a word has the same ids wherever it stands. Punctuation after
+    letters is taken to be a word of its own.
     """
 
     def __init__(self, path: str, drops_space: bool):
@@ -32,61 +64,33 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = str.split if drops_space else _WORD_WITH_SPACE.findall
-        self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) if drops_space else None
-        self.ends = None  # which ids end a word, if ids tell
-        if suffix:
-            vocabulary = self.tokenizer.get_vocab()
-            self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn_stems(self, stems: list[str]) -> None:
-        """Encode words made of letters in one call and cut the ids where words end.
-
-        A few letters turn into a letter and a mark, which makes two words of
-        one; then the number of ends differs, and nothing is learned.
-        """
-        found = self._encode([" ".join(stems)])[0]
-        stops = (4 * (np.flatnonzero(self.ends[np.frombuffer(found, "<u4")]) + 1)).tolist()
-        if len(stops) == len(stems):
-            self.stems.update((w, found[a:b]) for w, a, b in zip(stems, [0, *stops], stops))
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word. Letters and the punctuation after them are encoded apart, as the tokenizer does."""
-        if self.ends is None:
-            return dict(zip(words, self._encode(words)))
-        if len(self.stems) > _WORDS_KEPT:
-            self.stems.clear()
-        stems = [w.rstrip(punctuation) for w in words]
-        tails = [w[len(stem) :] for w, stem in zip(words, stems)]
-        if new := [w for w in {*stems} if w not in self.stems and w.isalpha()]:
-            self._learn_stems(new)
-        for tail in {*tails}:
-            if tail not in self.known:
-                self.known[tail] = self._encode([tail])[0]
-        found = {w: self.stems[stem] + self.known[tail] for w, stem, tail in zip(words, stems, tails) if stem in self.stems}
-        rest = [w for w in words if w not in found]
-        return found | dict(zip(rest, self._encode(rest)))
+        self.split = str.split if drops_space else _WORD_WITH_SPACE.findall
+        self.model, self.letters = self.tokenizer.model, _Letters(self.tokenizer)
+        self.stems = _Words(self._encode_letters)
+        self.words = _Words(self._encode_word)
+
+    def _encode(self, text: str) -> bytes:
+        return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _encode_letters(self, word: str) -> bytes | None:
+        """Ids of a word of letters from the model alone; None if a letter turns into several characters or joins others."""
+        seen = word.translate(self.letters)
+        if " " in seen or not is_normalized("NFC", word):
+            return None
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(seen)])
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word; those of its letters and of the punctuation after them are kept apart."""
+        stem = word.rstrip(punctuation)
+        ids = self.stems[stem] if stem.removeprefix(" ").isalpha() else None
+        if ids is None:
+            return self._encode(word)
+        return ids + self.words[word[len(stem) :]] if len(stem) < len(word) else ids
 
     def encode(self, text: str) -> bytes:
         if _ODD_SPACE.search(text):
-            return self._encode([text])[0]
-        words, known = self.words(text), self.known
-        parts = list(map(known.get, words))
-        if None in parts:
-            missing = list({w for w, ids in zip(words, parts) if ids is None})
-            new = self._encode_words(missing)
-            parts = [new[w] if ids is None else ids for w, ids in zip(words, parts)]
-            if len(known) > _WORDS_KEPT:
-                known.clear()
-            known.update((w, ids) for w, ids in new.items() if len(w) <= _LONGEST_KEPT)
-        return b"".join(parts)
+            return self._encode(text)
+        return b"".join(map(self.words.__getitem__, self.split(text)))
 
 
 def encoder(path: str, drops_space: bool = False) -> TextEncoder:
