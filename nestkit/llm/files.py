@@ -6,6 +6,13 @@ import contextlib
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme, so that tasks write where Spark would: a bare path is in the cluster's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
 
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestkit.llm.files import new_file, opened
+from nestkit.llm.files import full_uri, new_file, opened
 from nestkit.llm.tokens import encoder
 from nestkit.session import scratch_path, written
 
@@ -193,6 +193,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     rows are written as often as they occur, and an empty table gives no file.
     """
 
+    folder = full_uri(docs.sparkSession, folder)
+
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = ((i, t) for b in batches for i, t in zip(b["doc_id"].tolist(), b["text"]))
         if (row := next(rows, None)) is None:

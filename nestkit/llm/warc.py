@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestkit.llm.files import new_file, opened
+from nestkit.llm.files import full_uri, new_file, opened
 from nestkit.operators.skew import lookup_join
 from nestkit.session import scratch_path, written
 
@@ -166,6 +166,8 @@ def write_archives(pages: DataFrame, folder: str, least_shared_bytes: int = 0) -
     first = named.groupBy("sha1", "size").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     revisits = lookup_join(named, first, ["sha1", "size"]).filter("page_id != refers_to").select("page_id", "refers_to").distinct()
 
+    folder = full_uri(pages.sparkSession, folder)
+
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batches = (b for b in batches if len(b))
         if (batch := next(batches, None)) is None:
