@@ -22,10 +22,23 @@ from nestkit.session import written
 from nestkit.sources.tables import table_path
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Documents under ``_document``, their doc_id. Texts without one get an id of their own, above all others."""
+    own = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("_document", F.coalesce(F.col("doc_id").cast("long"), own))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` from ``_identified`` but for those whose id is among the ``doc_id`` of ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias("_document")), "_document", "left_anti").drop("_document")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't predicted toxic."""
-    scores = score_toxicity(docs, labelled_texts(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
-    return docs.join(scores.filter("predicted = 0").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that aren't predicted toxic. Rows that share a doc_id all go if one of them is."""
+    named = _identified(docs)
+    labelled = labelled_texts(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    scores = score_toxicity(named.select(F.col("_document").alias("doc_id"), "text"), labelled)
+    return _without(named, scores.filter("predicted = 1")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +48,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates, once."""
-    first = near_duplicate_groups(docs, shingle_words=3, max_distance=2).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest doc_id of each group of near duplicates, once; one without a doc_id only if all are."""
+    named = _identified(docs)
+    groups = near_duplicate_groups(named.select(F.col("_document").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_document"))
+    return named.join(first, "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that don't consist of benchmark passages to a twentieth or more."""
-    clean = find_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).filter("NOT contaminated")
-    return docs.join(clean.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that don't consist of benchmark passages to a twentieth or more. Rows that share a doc_id all go if one does."""
+    named = _identified(docs)
+    found = find_contamination(named.select(F.col("_document").alias("doc_id"), "text"), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return _without(named, found.filter("contaminated")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
