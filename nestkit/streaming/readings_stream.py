@@ -14,9 +14,10 @@ because nothing that arrives later may change it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -73,37 +74,47 @@ def ingested_readings(spark: SparkSession, table: str) -> DataFrame:
 
 WINDOW_SCHEMA = "network_id string, window_start timestamp, window_end timestamp, energy_sum double, readings bigint"
 _COUNTED = "network_id string, hour long, energy double"
+_ARRIVED = pa.schema({"uuid": pa.string(), "at": pa.int64(), "arrived": pa.int64(), "network_id": pa.string(), "energy": pa.float64()})
 _HOUR = 3_600_000_000
 
 
+def _packed(readings: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(readings[_ARRIVED.names], _ARRIVED, preserve_index=False)
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _first_copies(entries: Iterable[bytes], hour: int) -> pd.DataFrame:
+    """The earliest copy of each reading in one hour's ``entries`` of state."""
+    arrived = pa.concat_tables(pa.ipc.open_stream(entry).read_all() for entry in entries).to_pandas(types_mapper={pa.float64(): pd.Float64Dtype()}.get)
+    first = arrived.sort_values("arrived").drop_duplicates(["uuid", "at"])
+    return pd.DataFrame({"network_id": first["network_id"], "hour": hour, "energy": first["energy"]})
+
+
 class _HourlyReadings(StatefulProcessor):
-    """One meter's first accepted copy of each reading, handed on when its hour can no longer change.
+    """The accepted readings of one hour from a share of the meters, handed on when the hour can no longer change.
 
-    ``hour`` is the hour's start in microseconds. A meter sends a few readings an
-    hour, so its state stays small whatever the size of its network.
+    Each micro-batch adds one entry with all its readings to the state, so the calls
+    to the state store grow with the hours and not with the readings.
     """
 
     def __init__(self, lateness: int):
         self.closed_after = _HOUR + lateness
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle, self.open = handle, handle.getMapState("open", "hour long", "times array<long>, networks array<string>, energies array<double>")
+        self.handle, self.open = handle, handle.getListState("open", "readings binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(list(rows)).sort_values("arrived").drop_duplicates("at")
-        for hour, new in arrived.groupby("hour"):
-            times, networks, energies = map(list, self.open.getValue((hour,))) if self.open.containsKey((hour,)) else ([], [], [])
-            new = new[~new["at"].isin(times)]
-            energy = [None if pd.isna(e) else e for e in new["energy"]]
-            self.open.updateValue((hour,), (times + new["at"].tolist(), networks + new["network_id"].tolist(), energies + energy))
-            self.handle.registerTimer((hour + self.closed_after) // 1000)
+        self.open.appendValue((_packed(pd.concat(list(rows))),))
+        self.handle.registerTimer((key[0] + self.closed_after) // 1000)
         yield pd.DataFrame(columns=["network_id", "hour", "energy"])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        hour = expiredTimerInfo.getExpiryTimeInMs() * 1000 - self.closed_after
-        _, networks, energies = self.open.getValue((hour,))
-        self.open.removeKey((hour,))
-        yield pd.DataFrame({"network_id": networks, "hour": hour, "energy": pd.array(energies, "Float64")})
+        first = _first_copies([entry for (entry,) in self.open.get()], key[0])
+        self.open.clear()
+        yield first
 
     def close(self) -> None:
         pass
@@ -123,18 +134,22 @@ def start_hourly_energy(
     lateness_hours: int = 2,
     files_per_batch: int = 1,
     available_now: bool = True,
+    meter_shares: int = 8,
 ):
     """Append each hour's energy per network to ``table`` once it is final; returns the ``StreamingQuery``.
 
-    Spark keeps the open hours, and the clock, in ``checkpoint``. All meters' parts
-    of an hour come due in the same micro-batch, which adds them up.
+    Spark keeps the open hours, and the clock, in ``checkpoint``. The meters are dealt
+    into ``meter_shares``, each of which must fit in memory for one hour; a checkpoint
+    keeps the number it began with. All shares of an hour come due in the same
+    micro-batch, which adds them up.
     """
     lateness = lateness_hours * _HOUR
     stream = spark.readStream.schema(schemas.READINGS).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_path)
     arrived, hour = F.unix_micros("received_at"), F.unix_micros(utc_hour_start("time"))
     in_time = stream.withColumns({"at": F.unix_micros("time"), "arrived": arrived, "hour": hour}).filter(F.col("arrived") <= F.col("hour") + _HOUR + lateness)
-    readings = in_time.select("uuid", "network_id", "energy", "at", "arrived", "hour", "received_at").withWatermark("received_at", "1 millisecond")
-    final = readings.groupBy("uuid").transformWithStateInPandas(_HourlyReadings(lateness), _COUNTED, "Append", "eventTime")
+    share = F.pmod(F.xxhash64("uuid"), F.lit(meter_shares)).alias("share")
+    readings = in_time.select("hour", share, *_ARRIVED.names, "received_at").withWatermark("received_at", "1 millisecond")
+    final = readings.groupBy("hour", "share").transformWithStateInPandas(_HourlyReadings(lateness), _COUNTED, "Append", "eventTime")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         commits.commit(_hourly_totals(batch), table, commits.batch_name("batch=", batch_id))
@@ -152,6 +167,11 @@ def emitted_windows(spark: SparkSession, table: str) -> DataFrame:
 def windows_at_end_of_input(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
     """All windows once the input has ended: emitted ones and those still open, which nothing can change either."""
     state = spark.read.format("statestore").option("stateVarName", "open").load(checkpoint)
-    readings = F.explode(F.arrays_zip("user_map_value.networks", "user_map_value.energies"))
-    counted = state.select("user_map_key.hour", readings.alias("r")).select(F.col("r.networks").alias("network_id"), "hour", F.col("r.energies").alias("energy"))
+    entries = state.groupBy("key").agg(F.collect_list("list_element.readings").alias("entries")).select("key.hour", "entries")
+
+    def first_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from map(_first_copies, batch["entries"], batch["hour"])
+
+    counted = entries.mapInPandas(first_copies, _COUNTED)
     return emitted_windows(spark, table).unionByName(_hourly_totals(counted))

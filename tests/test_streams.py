@@ -76,6 +76,14 @@ def test_hourly_energy(spark, scratch_dir):
     assert emitted and set(emitted) <= set(expected) and len(set(emitted)) == len(emitted)
 
 
+def test_hourly_state_has_few_entries(spark, scratch_dir):
+    readings = spark.createDataFrame([(START, 1.0, "n", 1.0, "s", f"meter {n}", None, START) for n in range(40)], READING)
+    arrive(readings, "received_at", f"{scratch_dir}/arrivals", 1)
+    readings_stream.start_hourly_energy(spark, *[f"{scratch_dir}/{d}" for d in ("arrivals", "table", "checkpoint")]).awaitTermination()
+    assert spark.read.format("statestore").option("stateVarName", "open").load(f"{scratch_dir}/checkpoint").count() <= 8
+    assert [r["readings"] for r in readings_stream.windows_at_end_of_input(spark, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint").collect()] == [40]
+
+
 def test_genre_counts(spark, scratch_dir):
     folder = data_dir("sf0.001")
     books, changes = read_table(spark, folder, "books"), read_table(spark, folder, "book_changes")
