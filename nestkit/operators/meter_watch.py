@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestkit.operators.readings import STAMP_SECONDS, judged_readings
+from nestkit.operators.readings import STAMP_SECONDS, in_small_tasks, judged_readings
 from nestkit.operators.skew import lookup_join
 from nestkit.session import written
 
@@ -59,7 +59,7 @@ def flagged_neighbours(deduped: DataFrame, factor: float = 100.0) -> DataFrame:
     )
 
 
-def network_outages(readings: DataFrame) -> DataFrame:
+def network_outages(readings: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Spans in which more than half of a network's meters were silent: ``network_id, outage_start, outage_end, silent_meters``.
 
     A meter counts from its first reading to the end of its last one, and reports
@@ -68,6 +68,7 @@ def network_outages(readings: DataFrame) -> DataFrame:
     meter = Window.partitionBy("network_id", "uuid").orderBy("time")
     following = F.lead("time").over(meter)
     over = F.col("time") + F.make_interval(secs=F.lit(STAMP_SECONDS))
+    readings = in_small_tasks(readings.select("network_id", "uuid", "time"), "network_id", "uuid", rows_per_task=rows_per_task)
     spans = readings.select("network_id", "time", F.lag("time").over(meter).isNull().cast("int").alias("first"), following.isNull().cast("int").alias("last"), F.least(over, following).alias("end"))
     begins = F.struct(F.col("time").alias("at"), F.lit(1).alias("reporting"), F.col("first").alias("known"))
     ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("reporting"), (-F.col("last")).alias("known"))

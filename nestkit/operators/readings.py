@@ -38,6 +38,17 @@ def dedup_readings(readings: DataFrame, columns: list[str] | None = None) -> Dat
     return first.select(*[F.col(c) if c in ("uuid", "time") else F.col(f"_r.{c}").alias(c) for c in kept])
 
 
+def in_small_tasks(readings: DataFrame, *keys: str, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Deal ``readings`` by ``keys`` to so many tasks that sorting takes each of them little memory.
+
+    This counts the readings, which is cheap for stored tables.
+    """
+    tasks = readings.count() // rows_per_task
+    if tasks <= int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return readings.repartition(*keys)
+    return readings.repartition(tasks, *keys)
+
+
 def most_frequent_value(df: DataFrame, col: str) -> "Column":
     """Scalar subquery: the value of ``col`` with the most rows, ties to the smallest value."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))

@@ -48,6 +48,13 @@ def test_half_of_the_meters_is_no_outage(spark):
     assert [tuple(r) for r in found] == [("n", at(30), at(60), 2)]
 
 
+def test_outages_sort_few_rows_at_a_time(spark):
+    readings = read_table(spark, data_dir("sf0.001"), "readings")
+    found = meter_watch.network_outages(readings, rows_per_task=readings.count() // 20)
+    assert "hashpartitioning(network_id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 20), REPARTITION_BY_NUM" in plan
+    assert normalize(found.collect()) == normalize(meter_watch.network_outages(readings).collect())
+
+
 def test_usage_periods(spark, scratch_dir):
     folder = data_dir("sf0.01")
     exact = {tuple(r[:3]): r[3:] for r in normalize(duckdb_rows(folder, X.NETWORK_USAGE_PERIODS, ["readings"]))}
