@@ -41,7 +41,7 @@ def readings_for_network(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.dedup_readings(_readings(spark, folder))
+    return rd.dedup_readings(rd.in_small_tasks(_readings(spark, folder), "uuid", "time"))
 
 
 def network_energy_15min(spark: SparkSession, folder: str) -> DataFrame:

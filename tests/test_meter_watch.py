@@ -55,6 +55,11 @@ def test_outages_sort_few_rows_at_a_time(spark):
     assert normalize(found.collect()) == normalize(meter_watch.network_outages(readings).collect())
 
 
+def test_copies_are_sorted_once(spark):
+    found = meters.readings_dedup(spark, data_dir("sf0.001"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_usage_periods(spark, scratch_dir):
     folder = data_dir("sf0.01")
     exact = {tuple(r[:3]): r[3:] for r in normalize(duckdb_rows(folder, X.NETWORK_USAGE_PERIODS, ["readings"]))}
