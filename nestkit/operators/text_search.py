@@ -20,6 +20,13 @@ def text_words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1)), F.lower)
 
 
+def each_word(texts: DataFrame, order: str, listed: Column) -> DataFrame:
+    """One row per word that ``listed`` gives for a text: ``id, length, word``, where ``length`` counts the text's words."""
+    # The length is taken before words become rows, or each word would have its whole text split again.
+    split = texts.select(F.col(order).alias("id"), listed.alias("words")).select("id", F.size("words").alias("length"), "words")
+    return split.select("id", "length", F.explode("words").alias("word"))
+
+
 def write_index(texts: DataFrame, path: str, order: str, columns: list[str], postings_per_file: int = POSTINGS_PER_FILE) -> None:
     """Index ``texts`` by the words of their text ``columns``, replacing what was at ``path``.
 
@@ -29,8 +36,7 @@ def write_index(texts: DataFrame, path: str, order: str, columns: list[str], pos
     path, listed = path.rstrip("/"), F.concat(*[text_words(F.coalesce(F.col(c), F.lit(""))) for c in columns])
     shown = [c for c in texts.columns if c != order]
     texts.select(F.col(order).alias("id"), F.size(listed).alias("length"), F.struct(*shown).alias("shown")).write.mode("overwrite").parquet(f"{path}/texts")
-    each = texts.select(F.col(order).alias("id"), F.size(listed).alias("length"), F.explode(listed).alias("word"))
-    postings = each.groupBy("word", "id").agg(F.count(F.lit(1)).alias("times"), F.first("length").alias("length"))
+    postings = each_word(texts, order, listed).groupBy("word", "id").agg(F.count(F.lit(1)).alias("times"), F.first("length").alias("length"))
     files = 1 + texts.sparkSession.read.parquet(f"{path}/texts").agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] // postings_per_file
     postings.repartitionByRange(files, "word", "id").sortWithinPartitions("word", "id").write.mode("overwrite").parquet(f"{path}/postings")
 

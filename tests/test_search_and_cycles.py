@@ -7,12 +7,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_rows, mismatch
 from nestkit.operators.graph import cycle_sets
 from nestkit.operators.issues import daily_backlog
 from nestkit.operators.names import near_names
-from nestkit.operators.text_search import search_index, write_index
+from nestkit.operators.text_search import each_word, search_index, text_words, write_index
 from nestkit.plans import expected_sql as X, places, tracker
 from table_folders import data_dir
 
@@ -62,6 +63,13 @@ def ranked(texts, search, k):
     return sorted(((-round(s, 6), i) for i, s in scores.items()))[:k]
 
 
+def test_texts_are_split_before_words_become_rows(spark):
+    words = each_word(spark.createDataFrame([(1, "a b a"), (2, "")], "n long, text string"), "n", text_words(F.col("text")))
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(words") < plan.index("regexp_extract_all")
+    assert sorted(map(tuple, words.collect())) == [(1, 3, "a"), (1, 3, "a"), (1, 3, "b")]
+
+
 def test_index_ranks_like_scoring_every_text(spark, scratch_dir):
     rng = random.Random(6)
     texts = [(i, " ".join(rng.choices(["login", "Timeout", "ÄRGER", "export-9", "the", "x_y"], [1, 2, 1, 1, 9, 2], k=rng.randint(0, 30)))) for i in range(400)]
