@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from nestkit.session import written
 
 SHINGLE = 8
 BANDS, ROWS = 10, 4
-_BATCH_CHARS = 1 << 19
+_BATCH_CHARS = 1 << 17
 _BLOCK_CHARS = 1 << 19
 _NO_ID = -(1 << 63)
 _FACTORS = np.random.default_rng(10).integers(1 << 30, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -34,7 +35,10 @@ _FACTORS = np.random.default_rng(10).integers(1 << 30, 1 << 31, BANDS * ROWS, dt
 
 def plain(line: str) -> str:
     """What counts when lines are compared: no case, and one blank for any white space."""
-    return " ".join(line.lower().split())
+    line = line.lower()
+    if line.isprintable() and "  " not in line:  # then single blanks are the only white space
+        return line.strip(" ")
+    return " ".join(line.split())
 
 
 def shingles(line: str) -> set[str]:
@@ -50,10 +54,13 @@ def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer("".join(x.ljust(SHINGLE, "\0") for x in lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.array([max(SHINGLE, len(x)) for x in lines])
     starts = np.cumsum(sizes) - sizes
-    hashes, width = points, 1
+    hashes, other, width = points, np.empty_like(points), 1
     while width < SHINGLE:  # each step joins the hashes of neighbours to that of twice the length
-        hashes = (hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]) * np.uint64(0xD6E8FEB86659FD93)
-        hashes ^= hashes >> np.uint64(32)
+        joined = np.multiply(hashes[:-width], np.uint64(0x9E3779B97F4A7C15), out=other[: len(hashes) - width])
+        joined += hashes[width:]
+        joined *= np.uint64(0xD6E8FEB86659FD93)
+        hashes = np.right_shift(joined, np.uint64(32), out=hashes[: len(joined)])
+        hashes ^= joined
         width *= 2
     inside = np.ones(len(points), dtype=bool)  # shingles that lie in one line
     ends = (starts + sizes)[:-1]
@@ -62,15 +69,36 @@ def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[inside[: len(hashes)]], np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
 
 
+def _shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The hashes of each line's different shingles, ascending."""
+    hashes, starts = _shingle_hashes(lines)
+    ends = [*starts[1:].tolist(), len(hashes)]
+    for start, end in zip(starts.tolist(), ends):
+        hashes[start:end].sort()
+    new = np.ones(len(hashes), dtype=bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    new[starts] = True
+    hashes, ends = hashes[new], np.cumsum(np.add.reduceat(new, starts, dtype=np.int64)).tolist()
+    return [hashes[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def _shared(p: np.ndarray, q: np.ndarray) -> int:
+    """How many shingles two sets have in common."""
+    both = np.concatenate((p, q))
+    both.sort()
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def signatures(lines: list[str]) -> np.ndarray:
-    """One 64-bit value per line and band; equal in a band with probability Jaccard ** ROWS."""
+    """One row per band with a 64-bit value per line; equal in a band with probability Jaccard ** ROWS."""
     hashes, starts = _shingle_hashes(lines)
     hashes = hashes.astype(np.uint32)
-    bands = np.zeros((len(lines), BANDS), dtype=np.uint64)
+    scaled, bands = np.empty_like(hashes), np.zeros((BANDS, len(lines)), dtype=np.uint64)
     for k, factor in enumerate(_FACTORS):
-        lowest = np.minimum.reduceat(hashes * factor, starts)
-        bands[:, k // ROWS] = (bands[:, k // ROWS] ^ lowest) * np.uint64(0xD6E8FEB86659FD93)
-        bands[:, k // ROWS] ^= bands[:, k // ROWS] >> np.uint64(31)
+        band = bands[k // ROWS]
+        band ^= np.minimum.reduceat(np.multiply(hashes, factor, out=scaled), starts)
+        band *= np.uint64(0xD6E8FEB86659FD93)
+        band ^= band >> np.uint64(31)
     return bands.view(np.int64)
 
 
@@ -86,28 +114,53 @@ _BAND_COLUMNS = [f"band_{k}" for k in range(BANDS)]
 def _signed_lines(docs: DataFrame) -> DataFrame:
     """``line, doc, version, nth`` and the signature's bands of every line that isn't blank."""
 
-    def signed(rows: list[tuple], lines: dict[str, int]) -> pd.DataFrame:
-        found = pd.DataFrame(rows, columns=["line", "doc", "version", "nth", "text"])
-        bands = signatures(list(lines))[found.pop("text").to_numpy()]
-        return found.assign(**dict(zip(_BAND_COLUMNS, bands.T)))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, lines, chars = [], {}, 0  # by text: the line's id and its place among the lines to sign
+
+        def signed() -> pa.RecordBatch:
+            columns = np.array(found, dtype=np.int64).T
+            bands = signatures(list(lines))[:, columns[-1]]
+            return pa.record_batch([pa.array(c) for c in (*columns[:-1], *bands)], ["line", "doc", "version", "nth", *_BAND_COLUMNS])
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, lines, chars = [], {}, 0
         for batch in batches:
-            for doc, version, text in zip(batch["doc"].tolist(), batch["version"].tolist(), batch["text"]):
+            for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for nth, line in _compared_lines(text):
-                    if line not in lines:
-                        lines[line] = len(lines)
+                    if (known := lines.get(line)) is None:
+                        known = lines[line] = (_line_id(line), len(lines))
                         chars += len(line)
-                    rows.append((_line_id(line), doc, version, nth, lines[line]))
+                    found.append((known[0], doc, version, nth, known[1]))
                     if chars > _BATCH_CHARS:
-                        yield signed(rows, lines)
-                        rows, lines, chars = [], {}, 0
-        if rows:
-            yield signed(rows, lines)
+                        yield signed()
+                        found, lines, chars = [], {}, 0
+        if found:
+            yield signed()
 
     bands = ", ".join(f"{b} long" for b in _BAND_COLUMNS)
-    return docs.select("doc", "version", "text").mapInPandas(sign, f"line long, doc long, version long, nth int, {bands}")
+    return docs.select("doc", "version", "text").mapInArrow(sign, f"line long, doc long, version long, nth long, {bands}")
+
+
+def _shared_values(bands: DataFrame) -> DataFrame:
+    """The rows of ``bands`` whose ``value`` other rows have too.
+
+    Most values belong to one line alone. Sorted by value only, which Spark does
+    fast, rows need no more than a look at their neighbours.
+    """
+    columns = bands.columns
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros((len(columns), 0), dtype=np.int64)  # of the row held back, and whether the one before it is like it
+        like = np.zeros(1, dtype=bool)
+        for batch in batches:
+            rows = np.hstack((rows, np.stack([c.to_numpy() for c in batch.columns])))
+            value = rows[columns.index("value")]
+            like = np.concatenate((like[-1:], value[1:] == value[:-1]))
+            found = rows[:, :-1][:, like[:-1] | like[1:]]
+            yield pa.record_batch([pa.array(c) for c in found], columns)
+            rows = rows[:, -1:]
+        found = rows[:, like[-1:]] if rows.size else rows
+        yield pa.record_batch([pa.array(c) for c in found], columns)
+
+    return bands.repartition("value").sortWithinPartitions("value").mapInArrow(shared, bands.schema)
 
 
 def _neighbours(lines: DataFrame) -> DataFrame:
@@ -117,8 +170,8 @@ def _neighbours(lines: DataFrame) -> DataFrame:
     similar stand together. The first line has no row of its own.
     """
     after = dict(zip(_BAND_COLUMNS, [*_BAND_COLUMNS[1:], _BAND_COLUMNS[0]]))
-    bands = F.explode(F.array(*[F.struct(F.col(b).alias("value"), F.col(n).alias("next")) for b, n in after.items()]))
-    met = lines.select("line", bands.alias("b")).select("line", "b.*")
+    bands = F.inline(F.array(*[F.struct(F.col(b).alias("value"), F.col(n).alias("next")) for b, n in after.items()]))
+    met = _shared_values(lines.select("line", bands))
     same = Window.partitionBy("value").orderBy("next", "line")
     met = met.withColumn("first", F.first("line").over(same)).withColumn("near", F.lag("line").over(same)).withColumn("next_near", F.lag("line", 2).over(same))
     return met.filter("near IS NOT NULL").drop("next")
@@ -145,25 +198,22 @@ def _texts(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
 def _similar(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle sets have at least this Jaccard similarity."""
 
+    def alike(a: list[int], b: list[int], x: list[str], y: list[str]) -> list[bool]:
+        texts = dict(zip(a, x)) | dict(zip(b, y))
+        sets = dict(zip(texts, _shingle_sets(list(texts.values()))))
+        found = []
+        for i, j in zip(a, b):
+            p, q = sets[i], sets[j]
+            close = min(len(p), len(q)) >= similarity * max(len(p), len(q)) and min(len(texts[i]), len(texts[j])) >= SHINGLE
+            both = _shared(p, q) if close else 0
+            found.append(close and both >= similarity * (len(p) + len(q) - both))
+        return found
+
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sets, chars = {}, 0  # a line's pairs stand together, so its shingles are kept for the next ones
         for batch in batches:
-            alike = []
-            for x, y in zip(batch["x"], batch["y"]):
-                if chars > _BATCH_CHARS:
-                    sets, chars = {}, 0
-                if y not in sets:
-                    sets[y], chars = shingles(y), chars + len(y)
-                q = sets[y]
-                if len(q) > len(x) / similarity:  # x has too few shingles, whatever they are
-                    alike.append(False)
-                    continue
-                if x not in sets:
-                    sets[x], chars = shingles(x), chars + len(x)
-                p = sets[x]
-                both = len(p & q)
-                alike.append(both >= similarity * (len(p) + len(q) - both))
-            yield batch.loc[alike, ["a", "b"]]
+            parts = (batch["x"].str.len() + batch["y"].str.len()).cumsum() // (4 * _BATCH_CHARS)
+            for _, part in batch.groupby(parts.to_numpy()):
+                yield part.loc[alike(*(part[c].tolist() for c in "abxy")), ["a", "b"]]
 
     x, y = texts.select(F.col("line").alias("a"), F.col("text").alias("x")), texts.select(F.col("line").alias("b"), F.col("text").alias("y"))
     return lookup_join(lookup_join(pairs, x, ["a"]), y, ["b"]).select("a", "b", "x", "y").mapInPandas(verify, "a long, b long")
@@ -200,11 +250,33 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 def _bitmaps(shingle_sets: list[np.ndarray]) -> np.ndarray:
     """Bits that differ between two lines in no more places than their shingles do: the parity of shingles by hash."""
-    bits = 64
-    while bits < 2 * np.median([*map(len, shingle_sets)]):
+    sizes, bits = [*map(len, shingle_sets)], 64
+    while bits < 2 * np.median(sizes):
         bits *= 2
-    odd = np.array([np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 for s in shingle_sets], dtype=np.uint8)
-    return np.packbits(odd, axis=1).view(np.uint64)
+    places = (np.concatenate(shingle_sets) % np.uint64(bits)).astype(np.int64) + np.repeat(np.arange(len(sizes)) * bits, sizes)
+    odd = (np.bincount(places, minlength=len(sizes) * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(-1, bits), axis=1).view(np.uint64)
+
+
+def _links(lines: np.ndarray, labels: np.ndarray, seeks: np.ndarray, texts: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """The pairs of one block that connect its labels."""
+    unlike = (1 - similarity) / (1 + similarity)  # the most that similar lines differ by, as a share of their shingles
+    _, rows, same = np.unique(lines, return_index=True, return_inverse=True)  # a line may be on both sides
+    known = _shingle_sets(texts[rows].tolist())
+    sizes, bits, sets = np.array([*map(len, known)])[same], _bitmaps(known)[same], [known[k] for k in same]
+    labels, found = labels.copy(), []
+    for x in np.flatnonzero(seeks):
+        most = unlike * (sizes + sizes[x]) + 1e-6
+        others = np.flatnonzero(~seeks & (labels != labels[x]) & (np.abs(sizes - sizes[x]) <= most))
+        apart = np.bitwise_count(bits[others] ^ bits[x]).sum(axis=1)
+        near = apart <= most[others]
+        for y in others[near][np.argsort(apart[near], kind="stable")]:
+            if labels[y] != labels[x]:
+                both = _shared(sets[x], sets[y])
+                if both >= similarity * (sizes[x] + sizes[y] - both):
+                    found.append((lines[x], lines[y]))
+                    labels[labels == labels[y]] = labels[x]
+    return found
 
 
 def _missing_links(blocks: DataFrame, similarity: float) -> DataFrame:
@@ -215,27 +287,25 @@ def _missing_links(blocks: DataFrame, similarity: float) -> DataFrame:
     first. A pair that proves similar makes its two labels one, so a block returns
     fewer pairs than it has lines.
     """
-    unlike = (1 - similarity) / (1 + similarity)  # the most that similar lines differ by, as a share of their shingles
+    block, columns = ["value", "seeking", "sought"], ["line", "label", "seeks", "text"]
 
-    def link(block: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.unique(_shingle_hashes([t])[0]) for t in block["text"]]
-        sizes, bits = np.array([*map(len, sets)]), _bitmaps(sets)
-        lines, labels, sought = block["line"].to_numpy(), block["label"].to_numpy().copy(), ~block["seeks"].to_numpy()
-        found = []
-        for x in np.flatnonzero(~sought):
-            most = unlike * (sizes + sizes[x]) + 1e-6
-            others = np.flatnonzero(sought & (labels != labels[x]) & (np.abs(sizes - sizes[x]) <= most))
-            apart = np.bitwise_count(bits[others] ^ bits[x]).sum(axis=1)
-            near = apart <= most[others]
-            for y in others[near][np.argsort(apart[near], kind="stable")]:
-                if labels[y] != labels[x]:
-                    both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                    if both >= similarity * (sizes[x] + sizes[y] - both):
-                        found.append((lines[x], lines[y]))
-                        labels[labels == labels[y]] = labels[x]
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    return blocks.groupBy("value", "seeking", "sought").applyInPandas(link, "a long, b long")
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Blocks are many and mostly small. They arrive one after the other, and the last may go on in the next batch.
+        now, held = None, []
+        for batch in batches:
+            found, keys, rows = [], batch[block].to_numpy(), [batch[c].to_numpy() for c in columns]
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+            for start, end in zip(cuts, cuts[1:]):
+                if held and tuple(keys[start]) != now:
+                    found += _links(*map(np.concatenate, zip(*held)), similarity)
+                    held = []
+                now = tuple(keys[start])
+                held.append([c[start:end] for c in rows])
+            yield pd.DataFrame(found, columns=["a", "b"])
+        if held:
+            yield pd.DataFrame(_links(*map(np.concatenate, zip(*held)), similarity), columns=["a", "b"])
+
+    return blocks.repartition(*block).sortWithinPartitions(*block).select(*block, *columns).mapInPandas(link, "a long, b long")
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -261,7 +331,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     if not mixed.isEmpty():
         known = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
         labels = component_labels(known.unionByName(_missing_links(_in_blocks(mixed), similarity)), "a", "b")
-    members = lines.join(labels, lines["line"] == labels["node"], "left").select("line", "first", "n", F.coalesce("label", "line").alias("label"))
+    labels = labels.unionByName(labels.select(F.col("label").alias("node"), "label").distinct())
+    members = lines.join(labels, lines["line"] == labels["node"], "left").filter("n > 1 OR label IS NOT NULL")
+    members = members.select("line", "first", "n", F.coalesce("label", "line").alias("label"))
     stays = members.groupBy("label").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).filter(F.col("all") > 1)
     repeated = lookup_join(members.select("line", "label"), stays, ["label"]).select("line", "stays")
     gone = lookup_join(signed.select("line", "doc", "version", "nth"), repeated, ["line"]).filter(F.struct("doc", "version", "nth") != F.col("stays"))

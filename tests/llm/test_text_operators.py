@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from nestkit.llm.decontaminate import find_contamination
-from nestkit.llm.line_dedup import dedup_lines, plain, shingles
+from nestkit.llm.line_dedup import _shared_values, dedup_lines, plain, shingles
 from nestkit.llm.repeats import cut_repeats
 from nestkit.llm.simhash import near_duplicate_groups, text_fingerprint
 from nestkit.llm.toxicity import Restorer, letter_counts, score_toxicity
@@ -203,3 +203,17 @@ def test_decontamination_without_items(spark):
     rows = find_contamination(documents(spark, [(1, "a b", "")]), none).collect()
     assert [(r.n_words, r.n_hit, r.contaminated) for r in rows] == [(2, 0, False)]
     assert hashlib.sha256(",".join(rows[0].item_ids).encode()).hexdigest().startswith("e3b0c442")
+
+
+def test_shared_values_are_found_across_batches(spark):
+    """Groups of one to four equal values, with batches of any size between them."""
+    rows = [(n, value, 0) for n, value in enumerate([5, 1, 1, 2, 3, 3, 3, 3, 4, 6, 6, 7])]
+    bands = spark.createDataFrame(rows, "line long, value long, next long")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    try:
+        for size in ("1", "2", "3", before):
+            spark.conf.set(batch, size)
+            assert sorted(r.line for r in _shared_values(bands).collect()) == [1, 2, 4, 5, 6, 7, 9, 10]
+    finally:
+        spark.conf.set(batch, before)
