@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from nestkit.llm import token_store
 from nestkit.llm.packing import best_fit_decreasing, bin_completion, fewest_sequences, pack_sequences
 from nestkit.llm.token_store import DamagedBlock, MAGIC, decode_ids, encode_ids, pack_block, read_blocks, store_round_trip
 from nestkit.llm.tokens import TextEncoder
@@ -38,6 +39,26 @@ def test_coder_round_trip(n, top):
     assert (decode_ids(encode_ids(ids, bits), n, bits) == ids).all()
 
 
+@pytest.mark.parametrize("ids, bits", [([7], 3), ([5] * 3000, 3), ([1 << 31, 3, 1 << 31], 32), (np.repeat(np.arange(24), (1.618 ** np.arange(24)).astype(int)), 5)])
+def test_coder_round_trip_of_unusual_trees(ids, bits):
+    ids = np.random.default_rng(1).permutation(ids)
+    assert (decode_ids(encode_ids(ids, bits), len(ids), bits) == ids).all()
+
+
+def test_frequent_ids_take_few_steps(monkeypatch):
+    steps, take = [], token_store._CHANCE.take
+
+    class Counted:
+        def take(self, *args, **options):
+            steps.append(1)
+            return take(*args, **options)
+
+    monkeypatch.setattr(token_store, "_CHANCE", Counted())
+    ids = np.random.default_rng(2).choice([50_000, 1, 2, 3], 256 * 100, p=[0.85, 0.05, 0.05, 0.05])
+    encode_ids(ids, 16)
+    assert len(steps) < 256 * 2  # a lane holds 256 ids
+
+
 def test_damaged_blocks_are_noticed():
     block = bytearray(pack_block([1], [np.arange(500, dtype="<u4").tobytes()]))
     assert [i for i, _ in read_blocks(io.BytesIO(MAGIC + block))] == [1]
