readings_lookup_table: write stored readings without sorting them first

Symptom: Each task that stores readings sorted up to five million whole rows by folder and spilled them to disk.
Evidence: On 4.9 million readings the writing task held 940 MB and spilled 417 MB. On 29.5 million, six tasks spilled 2,431 MB, though none wrote to more than three folders.
Fix: A task keeps the files of its few folders open and writes each row as it comes. Files, folders and rows stay as they were.
Effect: at 1 GB of input CPU 670 -> 538 s, shuffle 4.17 -> 4.17 GB, spill 3.27 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1208 -> 0 MB; at 6 GB of input CPU 3307 -> 3147 s, shuffle 19.00 -> 19.09 GB, spill 11.67 -> 0.00 GB, read 12.00 -> 11.95 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 940 -> 0 MB; with hot keys, at 1 GB of input CPU 617 -> 568 s, shuffle 4.18 -> 4.18 GB, spill 3.27 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1208 -> 0 MB.

@@ -21,6 +21,8 @@ ROWS_PER_FILE = 5_000_000
 #: Ranges are cut by a sample of about so many rows; it decides where rows lie, not which ones are kept.
 _SAMPLE_ROWS = 100_000
 _MOST_RANGES = 64
+#: How many files a task may write side by side; a task that needs more sorts its remaining rows by folder first.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _BOUNDS = "network_from string, network_to string, day_from date, day_to date"
 
 
@@ -37,7 +39,11 @@ def _range(value: Column, cuts: list, kind: str) -> tuple[Column, Column]:
 
 
 def write_readings(readings: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write all rows to ``path``, replacing the table that was there."""
+    """Write all rows to ``path``, replacing the table that was there.
+
+    A task gets neighbouring rows, which belong in a few folders. It writes each
+    row as it comes, so that it never holds and sorts all its rows.
+    """
     rows = readings.count()
     files = max(1, math.ceil(rows / rows_per_file))
     ranges = min(_MOST_RANGES, math.ceil(math.sqrt(files)))
@@ -47,7 +53,13 @@ def write_readings(readings: DataFrame, path: str, rows_per_file: int = ROWS_PER
     day_from, day_to = _range(utc_day("time"), _cuts(sorted(day), ranges), "date")
     placed = readings.select(*READING_COLUMNS).withColumns({"network_from": network_from, "network_to": network_to, "day_from": day_from, "day_to": day_to})
     placed = placed.repartitionByRange(files, "network_from", "day_from", "network_id", "time")
-    placed.write.mode("overwrite").partitionBy("network_from", "network_to", "day_from", "day_to").parquet(path)
+    conf = readings.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, _MOST_RANGES)
+    try:
+        placed.write.mode("overwrite").partitionBy("network_from", "network_to", "day_from", "day_to").parquet(path)
+    finally:
+        conf.set(_OPEN_FILES, before)
 
 
 def lookup_readings(spark: SparkSession, path: str, network_id: str | None = None, day: dt.date | None = None) -> DataFrame:

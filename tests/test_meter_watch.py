@@ -1,6 +1,7 @@
 """Neighbours, outages, usage, stored lookups and forecasts against DuckDB or plain calculations."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,34 @@ def test_lookups_open_few_files(spark, scratch_dir):
     assert 0 < opened(busiest, day) <= files / 4
 
 
+def logged_events(spark, folder, run):
+    """The events that Spark logs while ``run`` works."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.conf().clone().set("spark.eventLog.rolling.enabled", "false").set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), jvm.java.net.URI(f"file://{folder}"), conf, context.hadoopConfiguration())
+    log.start()
+    context.addSparkListener(log)
+    try:
+        run()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with open(f"{folder}/events") as lines:
+        return [json.loads(line) for line in lines]
+
+
+def test_storing_readings_sorts_no_rows(spark, scratch_dir):
+    rows = [reading(u, m, network=n) for u, n in (("a", "n"), ("b", "o"), ("c", None)) for m in range(0, 6000, 600)]
+    rows += [rows[0], (None,) * 8, reading("a", 0, None, network="")]
+    readings = spark.createDataFrame(rows, READING)
+    events = logged_events(spark, scratch_dir, lambda: write_readings(readings, f"{scratch_dir}/readings", rows_per_file=9))
+    plans = [e["physicalPlanDescription"] for e in events if "physicalPlanDescription" in e]
+    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p]
+    assert writes and not any("Sort" in p for p in writes)
+    assert normalize(lookup_readings(spark, f"{scratch_dir}/readings").collect()) == normalize(readings.collect())
+
+
 def test_forecast_beats_the_day_before(spark, scratch_dir):
     folder = data_dir("sf0.01")
     found = meters.meter_energy_forecast(spark, folder).cache()
